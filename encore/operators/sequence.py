@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,10 +38,16 @@ def ranged(
     """Range-partition ``df`` on (keys, order), tag each row with its range number, checkpoint."""
     checkpoint_dir(df.sparkSession)
     cols = [*keys, *order]
-    out = df.repartitionByRange(_partitions(df, partitions), *cols).withColumn(
+    # Range boundaries come from a sampling pass over the input, and the shuffle reads it
+    # again; persisting the input lets both passes share one computation of it. Lost
+    # cached blocks are recomputed from the (deterministic) lineage.
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = held.repartitionByRange(_partitions(df, partitions), *cols).withColumn(
         RANGE, F.spark_partition_id()
     )
-    return out.checkpoint(eager=True)
+    pinned = out.checkpoint(eager=True)
+    held.unpersist()
+    return pinned
 
 
 def neighbour(
@@ -56,12 +63,14 @@ def neighbour(
     of the same key in ``order``; null at the start or end of a key.
 
     ``order`` must be unique within a key. The new columns are named ``prefix + col``
-    (``prev_`` or ``next_`` by default).
+    (``prev_`` or ``next_`` by default). A frame that already carries range tags from
+    :func:`ranged` on the same (keys, order), or any filtered subset of one, is used as
+    it is: a subset of range-ordered rows is still range-ordered.
     """
     if step not in (-1, 1):
         raise ValueError("step must be -1 or 1")
     prefix = prefix if prefix is not None else ("prev_" if step == -1 else "next_")
-    r = ranged(df, keys, order, partitions)
+    r = df if RANGE in df.columns else ranged(df, keys, order, partitions)
     order_cols = [F.col(c) for c in order]
     # Walking backwards for step=1 turns "next" into "previous", so one lag serves both.
     walk = order_cols if step == -1 else [c.desc() for c in order_cols]

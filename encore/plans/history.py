@@ -27,7 +27,7 @@ from encore.functions.dates import (
     ts_literal,
 )
 from encore.functions.text import UNKNOWN, differs, or_unknown
-from encore.operators.sequence import neighbour
+from encore.operators.sequence import RANGE, neighbour, ranged
 from encore.sources.tables import SourceTables, read_sources
 
 # Order value of a listener's initial version: earlier than any real change.
@@ -114,7 +114,12 @@ def build_listener_history(
         "changed_at", ts_literal(INITIAL_CHANGE)
     )
     created = base.select("source_listener_id", "created_date")
-    steps = first.unionByName(feed.join(created, "source_listener_id"))
+    steps = ranged(
+        first.unionByName(feed.join(created, "source_listener_id")),
+        ["source_listener_id"],
+        ["changed_at"],
+    )
+    # Both passes run over the same range-partitioned, checkpointed steps.
     with_prev = neighbour(
         steps, ["source_listener_id"], ["changed_at"], ["listener_name", "email"], step=-1
     )
@@ -128,6 +133,7 @@ def build_listener_history(
         .otherwise(round_to_minute("changed_at"))
         .alias("from_dt"),
         "changed_at",
+        RANGE,
     )
     with_next = neighbour(
         effective, ["source_listener_id"], ["changed_at"], ["from_dt"], step=1

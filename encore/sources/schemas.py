@@ -84,8 +84,16 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     ),
     "dim_date": _struct(("date_key", I), ("full_date", D), ("year", I), ("month", I)),
     "fact_playlist_song": _struct(("playlist_key", L), ("song_key", L), ("updated_dt", TS)),
+    # source_listener_id is kept on the fact as a degenerate key: it identifies a play
+    # independently of which listener version it points to, which the append-only load
+    # uses to skip plays it already holds. play_month (yyyyMM) is the storage partition.
     "fact_play_history": _struct(
-        ("listener_key", L), ("song_key", L), ("play_date_key", I), ("updated_dt", TS)
+        ("listener_key", L),
+        ("song_key", L),
+        ("play_date_key", I),
+        ("updated_dt", TS),
+        ("source_listener_id", L),
+        ("play_month", I),
     ),
 }
 
