@@ -28,6 +28,7 @@ from encore.functions.dates import (
 )
 from encore.functions.text import UNKNOWN, differs, or_unknown
 from encore.operators.sequence import RANGE, neighbour, ranged
+from encore.session import checkpointed, work_dir
 from encore.sources.tables import SourceTables, read_sources
 
 # Order value of a listener's initial version: earlier than any real change.
@@ -258,11 +259,10 @@ def current_listeners_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_catalog_changes_job(spark: SparkSession, root: str) -> DataFrame:
-    from encore.session import work_dir
     from encore.sources.tables import write_tables
 
     src = read_sources(spark, root)
-    report = apply_catalog_changes(src).checkpoint()
+    report = checkpointed(apply_catalog_changes(src))
     out = work_dir(spark, "renamed-sources")
     renamed = renamed_sources(src, report)
     write_tables({name: getattr(renamed, name) for name in _CATALOG}, out)

@@ -35,7 +35,7 @@ from encore.plans.warehouse import (
     run_etl,
     unknown_member,
 )
-from encore.session import work_dir
+from encore.session import checkpointed, work_dir
 from encore.sources.schemas import OPERATIONAL_TABLES, WAREHOUSE_TABLES
 from encore.sources.store import WarehouseStore
 from encore.sources.tables import SourceTables, Warehouse, count_rows, read_sources
@@ -282,7 +282,7 @@ FROM plays p JOIN versions v ON v.source_listener_id = p.listener_id
 def commit_load(store: WarehouseStore, src: SourceTables, run_ts: dt.datetime, **kw) -> str:
     """Run one load on top of the store's latest committed state and commit it."""
     loaded = run_etl(src, store.latest(), run_ts, **kw)
-    new_plays = loaded.new_plays.checkpoint()
+    new_plays = checkpointed(loaded.new_plays)
     return store.commit(loaded, new_plays, run_ts)
 
 

@@ -8,6 +8,7 @@ shared checkpoint directory for intermediate tables that must survive executor l
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,15 +35,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint directory configured for the cluster.
 
     It comes from ``SparkContext.setCheckpointDir`` or the ``spark.checkpoint.dir``
-    setting. The jobs refuse to guess one, because a machine-local folder does not
-    survive the loss of the executor that wrote it.
+    setting. On a cluster the jobs refuse to guess one, because a machine-local folder
+    does not survive the loss of the executor that wrote it. A single-process session
+    (``local`` master) has no other machine to lose, so there a fresh temporary folder
+    is taken when none is set.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+        found = spark.conf.get("spark.checkpoint.dir", None) or None
+        if not found and sc.master.startswith("local"):
+            found = tempfile.mkdtemp(prefix="encore-checkpoints-")
         if found:
-            spark.sparkContext.setCheckpointDir(found)
-            found = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(found)
+            found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "no checkpoint directory: set spark.checkpoint.dir (or call "
@@ -55,3 +61,9 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """Return a new, unused folder path under the shared checkpoint directory."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/encore-{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df, eager: bool = True):
+    """``df`` written to the shared checkpoint directory, with its lineage cut."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=eager)
