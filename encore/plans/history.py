@@ -78,6 +78,21 @@ def listener_snapshot_at(
     )
 
 
+def initial_versions(
+    listener: DataFrame, placeholder: str = UNKNOWN, history_start: dt.datetime = HISTORY_START
+) -> DataFrame:
+    """One open version per listener, as a listener with no feed rows has."""
+    return listener.select(
+        F.col("listener_id").alias("source_listener_id"),
+        or_unknown("listener_name", placeholder).alias("listener_name"),
+        or_unknown("email", placeholder).alias("email"),
+        "created_date",
+        ts_literal(history_start).alias("from_dt"),
+        ts_literal(OPEN_END).alias("to_dt"),
+        ts_literal(INITIAL_CHANGE).alias("changed_at"),
+    )
+
+
 def build_listener_history(
     listener: DataFrame,
     listener_update: DataFrame,
