@@ -9,6 +9,7 @@ from null is a change. Rows that vanish from the source stay in the dimension.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,9 +18,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.dates import OPEN_END, minus_minute, round_to_minute, ts_literal
 from encore.functions.text import differs
-from encore.operators.keys import assign_keys
-
-import datetime as dt
+from encore.operators.keys import offset_keys
 
 
 def _any(conds: Sequence[Column]) -> Column:
@@ -37,9 +36,10 @@ def scd1_merge(
 ) -> DataFrame:
     """Type-1 merge of ``source`` (``id_col`` + ``tracked``) into ``dim``.
 
-    New ids are inserted with ``updated_dt = run_ts`` (and a new surrogate key when
-    ``key_col`` is given); rows whose tracked values differ take the source values and
-    ``run_ts``; unchanged rows and rows missing from the source are kept as they were.
+    New ids are inserted with ``updated_dt = run_ts`` (and, when ``key_col`` is given,
+    the surrogate key largest-existing-key + id); rows whose tracked values differ take
+    the source values and ``run_ts``; unchanged rows and rows missing from the source
+    are kept as they were.
     """
     run = ts_literal(run_ts)
     src = source.select(
@@ -59,9 +59,7 @@ def scd1_merge(
     if key_col is None:
         return merged.select(*columns)
     kept = merged.filter(F.col("_old")).select(*columns)
-    added = assign_keys(
-        merged.filter(~F.col("_old")).drop(key_col, "_old"), dim, key_col, [id_col]
-    )
+    added = offset_keys(merged.filter(~F.col("_old")).drop(key_col, "_old"), dim, key_col, id_col)
     return kept.unionByName(added.select(*columns))
 
 
@@ -123,5 +121,5 @@ def scd2_load(
         .withColumn("to_dt", open_end)
         .withColumn(updated_col, run)
     )
-    keyed = assign_keys(opened, dim, key_col, [id_col])
+    keyed = offset_keys(opened, dim, key_col, id_col)
     return closed.unionByName(keyed.select(*dim.columns))

@@ -35,7 +35,7 @@ from encore.plans.warehouse import (
     run_etl,
     unknown_member,
 )
-from encore.session import checkpointed, work_dir
+from encore.session import work_dir
 from encore.sources.schemas import OPERATIONAL_TABLES, WAREHOUSE_TABLES
 from encore.sources.store import WarehouseStore
 from encore.sources.tables import SourceTables, Warehouse, count_rows, read_sources
@@ -101,7 +101,7 @@ SELECT 0 AS listener_key, 0 AS source_listener_id, 'Unknown' AS listener_name, '
        CAST(NULL AS DATE) AS created_date, TIMESTAMP '2000-01-01 00:00:00' AS from_dt,
        TIMESTAMP '2079-01-01 00:00:00' AS to_dt
 UNION ALL
-SELECT ROW_NUMBER() OVER (ORDER BY listener_id), listener_id, COALESCE(listener_name, 'Unknown'),
+SELECT listener_id, listener_id, COALESCE(listener_name, 'Unknown'),
        COALESCE(email, 'Unknown'), created_date, TIMESTAMP '2000-01-01 00:00:00',
        TIMESTAMP '2079-01-01 00:00:00'
 FROM listener
@@ -178,12 +178,9 @@ def assign_surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 ASSIGN_SURROGATE_KEYS_SQL = """
-WITH odd AS (
-    SELECT song_id, ROW_NUMBER() OVER (ORDER BY song_id) AS k FROM song WHERE song_id % 2 = 1
-),
+WITH odd AS (SELECT song_id, song_id AS k FROM song WHERE song_id % 2 = 1),
 even AS (
-    SELECT song_id, (SELECT COUNT(*) FROM odd) + ROW_NUMBER() OVER (ORDER BY song_id) AS k
-    FROM song WHERE song_id % 2 = 0
+    SELECT song_id, (SELECT MAX(k) FROM odd) + song_id AS k FROM song WHERE song_id % 2 = 0
 )
 SELECT 0 AS source_song_id, 0 AS song_key
 UNION ALL SELECT song_id, k FROM odd
@@ -282,8 +279,9 @@ FROM plays p JOIN versions v ON v.source_listener_id = p.listener_id
 def commit_load(store: WarehouseStore, src: SourceTables, run_ts: dt.datetime, **kw) -> str:
     """Run one load on top of the store's latest committed state and commit it."""
     loaded = run_etl(src, store.latest(), run_ts, **kw)
-    new_plays = checkpointed(loaded.new_plays)
-    return store.commit(loaded, new_plays, run_ts)
+    # The rows to add are compared against committed batches only, so writing them into
+    # the same fact folder cannot change what they are.
+    return store.commit(loaded, loaded.new_plays, run_ts)
 
 
 LATE_CUTOFF = dt.datetime(2025, 6, 15)

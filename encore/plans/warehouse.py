@@ -2,8 +2,8 @@
 
 The load is a pure function from (source tables, previous warehouse, run_ts) to the
 next warehouse. One ``run_ts`` covers the whole run. Dimensions are computed before the
-facts that look up their keys; every keyed dimension passes through the range-based
-key numbering, which checkpoints it, so the facts read materialized keys.
+facts that look up their keys and are checkpointed once computed, so the facts (and a
+following load) read materialized keys rather than re-planning every merge.
 
 Dimensions
     ``dim_genre`` and ``dim_artist`` are type 1 keyed by source id. ``dim_song`` and
@@ -47,6 +47,7 @@ from encore.operators.scd import scd1_merge, scd2_load
 from encore.operators.sequence import number_rows
 from encore.plans.history import build_listener_history
 from encore.sources.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from encore.session import checkpointed
 from encore.sources.tables import SourceTables, Warehouse, empty_table
 
 DEFAULT_RUN_TS = dt.datetime(2025, 7, 2)
@@ -412,7 +413,13 @@ class LoadedWarehouse:
 
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = build()
+            df = build()
+            if name.startswith("dim_") and name != "dim_date":
+                # A dimension feeds several later steps (other dimensions, both facts,
+                # the next load). Materializing it once keeps those plans small and
+                # their keys fixed, instead of re-planning the merge in every consumer.
+                df = checkpointed(df)
+            self._cache[name] = df
         return self._cache[name]
 
     @property
