@@ -22,6 +22,21 @@ def distinct_plays(play_history: DataFrame) -> DataFrame:
     return play_history.filter(F.col("song_id").isNotNull()).select(*PLAY_KEY).distinct()
 
 
+def distinct_plays_by_listener_day(play_history: DataFrame) -> DataFrame:
+    """Distinct plays, hash-partitioned on (listener_id, play_date).
+
+    Partitioning on part of the key still places every copy of a play together, so the
+    deduplication needs no second shuffle, and a later join on (listener, day) reuses
+    the partitioning. A listener's plays still spread over many tasks, one per day.
+    """
+    return (
+        play_history.filter(F.col("song_id").isNotNull())
+        .select(*PLAY_KEY)
+        .repartition("listener_id", "play_date")
+        .distinct()
+    )
+
+
 def dedupe_play_history(play_history: DataFrame) -> DataFrame:
     """One row per natural key with first and last ingestion times and delivery count."""
     return (

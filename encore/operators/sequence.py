@@ -109,9 +109,10 @@ def number_rows(
     Rows are range-partitioned on ``order``; each range is numbered locally and
     shifted by the row count of all earlier ranges. The per-range counts form a table
     with one row per range, so the running total is cheap. The result depends only on
-    the rows and the order, never on partitioning.
+    the rows and the order, never on partitioning. A frame (or a filtered subset of a
+    frame) already tagged by :func:`ranged` on the same order is used as it is.
     """
-    r = ranged(df, [], order, partitions)
+    r = df if RANGE in df.columns else ranged(df, [], order, partitions)
     counts = r.groupBy(RANGE).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         RANGE,
@@ -123,5 +124,6 @@ def number_rows(
         F.broadcast(offsets), RANGE
     )
     return numbered.select(
-        *df.columns, (start_col + F.col("_off") + F.col("_local")).cast("long").alias(name)
+        *[c for c in df.columns if c != RANGE],
+        (start_col + F.col("_off") + F.col("_local")).cast("long").alias(name),
     )

@@ -102,7 +102,8 @@ def build_listener_history(
     """Type-2 versions of every listener after replaying the change feed.
 
     Columns: ``VERSION_COLUMNS`` plus ``changed_at``, the feed time that opened the
-    version (``INITIAL_CHANGE`` for the first one), which orders versions of a listener.
+    version (``INITIAL_CHANGE`` for the first one), which orders versions of a listener,
+    and the range tag of the ordered replay (null for listeners without changes).
     """
     base = listener.select(
         F.col("listener_id").alias("source_listener_id"),
@@ -124,6 +125,7 @@ def build_listener_history(
         start.alias("from_dt"),
         open_end.alias("to_dt"),
         ts_literal(INITIAL_CHANGE).alias("changed_at"),
+        F.lit(None).cast("int").alias(RANGE),
     )
 
     first = base.join(touched, "source_listener_id", "left_semi").withColumn(
@@ -158,7 +160,10 @@ def build_listener_history(
         *VERSION_COLUMNS[:5],
         F.coalesce(minus_minute("next_from_dt"), open_end).alias("to_dt"),
         "changed_at",
+        RANGE,
     )
+    # The range tags of the replay are kept (null for listeners with no change) so that
+    # later ordered steps over the versions can reuse its partitioning.
     return untouched.unionByName(changed)
 
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from encore.functions.dates import OPEN_END, ts_literal
 from encore.functions.text import differs, or_unknown
 from encore.operators.plays import distinct_plays
-from encore.operators.sequence import neighbour, number_rows
+from encore.operators.sequence import neighbour
 from encore.plans.history import (
     INITIAL_CHANGE,
     _CATALOG,
@@ -46,6 +46,7 @@ from encore.plans.history import (
 from encore.plans.warehouse import (
     build_dim_date,
     empty_warehouse,
+    history_keys,
     load_dim_playlist,
     load_dim_song,
     load_fact_playlist_song,
@@ -139,10 +140,9 @@ def _restamp(dim: DataFrame, id_col: str, t0: dt.datetime, *times: DataFrame) ->
 def replayed_listener_dim(history: DataFrame, t0: dt.datetime) -> DataFrame:
     """The replayed versions as a listener dimension, each stamped by the load that opened it.
 
-    Keys number versions in (listener, change time) order, so a listener's first
-    version has its smallest key.
+    A listener's first version has its smallest key (see ``history_keys``).
     """
-    keyed = number_rows(history, ["source_listener_id", "changed_at"], start=1, name="listener_key")
+    keyed = history_keys(history)
     stamped = keyed.withColumn(
         "updated_dt",
         F.when(F.col("changed_at") == ts_literal(INITIAL_CHANGE), ts_literal(t0)).otherwise(F.col("changed_at")),

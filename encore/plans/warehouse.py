@@ -42,9 +42,9 @@ from encore.functions.dates import (
 )
 from encore.functions.text import UNKNOWN, or_unknown
 from encore.operators.keys import with_unknown_member
-from encore.operators.plays import distinct_plays
+from encore.operators.plays import distinct_plays_by_listener_day
 from encore.operators.scd import scd1_merge, scd2_load
-from encore.operators.sequence import number_rows
+from encore.operators.sequence import RANGE, number_rows
 from encore.plans.history import build_listener_history
 from encore.sources.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from encore.session import checkpointed
@@ -231,11 +231,27 @@ def load_dim_listener(
     )
 
 
+def history_keys(history: DataFrame) -> DataFrame:
+    """Keys for replayed versions: a listener's first version takes its id; later versions
+    take dense numbers above the largest id, in (listener, change time) order.
+
+    Later versions are numbered on the range partitioning the replay already pinned, so
+    no new ordering pass is needed; first versions need no numbering at all.
+    """
+    from encore.plans.history import INITIAL_CHANGE
+
+    first = F.col("changed_at") == ts_literal(INITIAL_CHANGE)
+    top = history.agg(F.coalesce(F.max("source_listener_id"), F.lit(0)).alias("m")).scalar()
+    firsts = history.filter(first).withColumn("listener_key", F.col("source_listener_id").cast("long"))
+    later = number_rows(
+        history.filter(~first), ["source_listener_id", "changed_at"], start=top + F.lit(1), name="listener_key"
+    )
+    return firsts.drop(RANGE).unionByName(later)
+
+
 def listener_dim_from_history(history: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """A listener dimension holding every replayed version, keyed in version order."""
-    keyed = number_rows(
-        history, ["source_listener_id", "changed_at"], start=1, name="listener_key"
-    ).withColumn("updated_dt", ts_literal(run_ts))
+    keyed = history_keys(history).withColumn("updated_dt", ts_literal(run_ts))
     member = unknown_member(history.sparkSession, "dim_listener", run_ts)
     columns = WAREHOUSE_SCHEMAS["dim_listener"].fieldNames()
     return member.unionByName(keyed.select(*columns))
@@ -414,10 +430,10 @@ class LoadedWarehouse:
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._cache:
             df = build()
-            if name.startswith("dim_") and name != "dim_date":
-                # A dimension feeds several later steps (other dimensions, both facts,
-                # the next load). Materializing it once keeps those plans small and
-                # their keys fixed, instead of re-planning the merge in every consumer.
+            if name in ("dim_listener", "dim_song", "dim_playlist"):
+                # A keyed dimension feeds several later steps (other dimensions, both
+                # facts, the next load). Materializing it once keeps those plans small
+                # and its keys fixed, instead of re-planning the merge in every consumer.
                 df = checkpointed(df)
             self._cache[name] = df
         return self._cache[name]
@@ -485,7 +501,7 @@ class LoadedWarehouse:
             "new_plays",
             lambda: new_fact_plays(
                 self.previous.fact_play_history,
-                distinct_plays(self.src.play_history),
+                distinct_plays_by_listener_day(self.src.play_history),
                 self.dim_listener,
                 self.dim_song,
                 self.run_ts,

@@ -35,9 +35,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """An empty DataFrame with a table's declared schema."""
+    """An empty DataFrame with a table's declared schema.
+
+    Built as a literal row under a false filter, which the optimizer turns into an
+    empty local relation; joins against it (the previous state of a first load) are
+    then removed from the plan instead of shuffling the other side.
+    """
     schema = SOURCE_SCHEMAS.get(name) or WAREHOUSE_SCHEMAS[name]
-    return spark.createDataFrame([], schema)
+    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return spark.range(1).select(*cols).where(F.lit(False))
 
 
 @dataclass
