@@ -1,8 +1,8 @@
 """Approximate play reports for logs too large to deduplicate exactly in every report.
 
-- ``approx_avg_monthly_plays``: distinct plays over distinct active listener-months,
-  both from HyperLogLog++ sketches of 64-bit key hashes. Sketches merge map-side, so
-  no key is shuffled and memory is a few hundred kilobytes whatever the log size.
+- ``approx_avg_monthly_plays``: distinct plays (a HyperLogLog++ sketch of 64-bit key
+  hashes, merged map-side, so no play key is shuffled) over distinct active
+  listener-months (counted exactly; there are at most listeners x months of them).
 - ``approx_top_songs``: distinct sampling. A play key is kept when its hash falls below
   a threshold, so every copy of a key is kept or dropped together and the kept keys
   are a uniform sample of the distinct plays; per-song counts of the sample, scaled up,
@@ -33,17 +33,24 @@ def _key_hash() -> F.Column:
     return F.xxhash64("listener_id", "song_id", "play_date")
 
 
-def approx_avg_monthly_plays(play_history: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """Estimated plays per listener per active month (null when there are no plays)."""
+def approx_avg_monthly_plays(play_history: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated plays per listener per active month (null when there are no plays).
+
+    The numerator (distinct plays) comes from a HyperLogLog++ sketch; the denominator
+    (distinct active listener-months, at most listeners x months) is counted exactly by
+    a partial aggregate, so the ratio carries the sketch's error only: 1% standard
+    error, within 3% with about 99.7% confidence.
+    """
     plays = _known(play_history)
-    sketch = plays.agg(
-        F.approx_count_distinct(_key_hash(), rsd).alias("plays"),
-        F.approx_count_distinct(
-            F.xxhash64("listener_id", F.year("play_date"), F.month("play_date")), rsd
-        ).alias("months"),
+    sketch = plays.agg(F.approx_count_distinct(_key_hash(), rsd).alias("plays"))
+    months = (
+        plays.groupBy("listener_id", F.year("play_date"), F.month("play_date"))
+        .count()
+        .agg(F.count(F.lit(1)).alias("months"))
+        .scalar()
     )
     return sketch.select(
-        F.when(F.col("months") > 0, F.col("plays").cast("double") / F.col("months"))
+        F.when(months > 0, F.col("plays").cast("double") / months)
         .cast("double")
         .alias("avg_plays_per_listener_month")
     )

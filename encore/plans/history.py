@@ -27,6 +27,7 @@ from encore.functions.dates import (
     ts_literal,
 )
 from encore.functions.text import UNKNOWN, differs, or_unknown
+from encore.operators.changes import update_from
 from encore.operators.sequence import RANGE, neighbour, ranged
 from encore.session import checkpointed, work_dir
 from encore.sources.tables import SourceTables, read_sources
@@ -187,7 +188,8 @@ def current_listeners(history: DataFrame) -> DataFrame:
 
 # --- catalog renames --------------------------------------------------------------
 
-_CATALOG = {
+# Catalog entities that can be renamed: entity -> (id column, name column).
+CATALOG_NAMES = {
     "genre": ("genre_id", "genre_name"),
     "artist": ("artist_id", "artist_name"),
     "song": ("song_id", "song_name"),
@@ -198,7 +200,7 @@ _CATALOG = {
 def catalog_names(src: SourceTables) -> DataFrame:
     """(entity, entity_id, original_name) for every genre, artist, song and playlist."""
     parts = []
-    for entity, (id_col, name_col) in _CATALOG.items():
+    for entity, (id_col, name_col) in CATALOG_NAMES.items():
         table = getattr(src, entity)
         parts.append(
             table.select(
@@ -242,20 +244,11 @@ def apply_catalog_changes(src: SourceTables, catalog_change: DataFrame | None =
 def renamed_sources(src: SourceTables, renames: DataFrame) -> SourceTables:
     """The source tables with final names from ``apply_catalog_changes`` written in."""
     updated = {}
-    for entity, (id_col, name_col) in _CATALOG.items():
-        table = getattr(src, entity)
+    for entity, (id_col, name_col) in CATALOG_NAMES.items():
         names = renames.filter(F.col("entity") == entity).select(
-            F.col("entity_id").alias(id_col), F.col("final_name").alias("_new"), F.lit(True).alias("_hit")
-        )
-        joined = table.join(names, id_col, "left")
-        updated[entity] = joined.select(
-            *[
-                F.when(F.col("_hit"), F.col("_new")).otherwise(F.col(c)).alias(c)
-                if c == name_col
-                else F.col(c)
-                for c in table.columns
-            ]
+            F.col("entity_id").alias(id_col), F.col("final_name").alias(name_col)
         )
+        updated[entity] = update_from(getattr(src, entity), names, [id_col], [name_col])
     return src.replace(**updated)
 
 
@@ -285,13 +278,13 @@ def apply_catalog_changes_job(spark: SparkSession, root: str) -> DataFrame:
     report = checkpointed(apply_catalog_changes(src))
     out = work_dir(spark, "renamed-sources")
     renamed = renamed_sources(src, report)
-    write_tables({name: getattr(renamed, name) for name in _CATALOG}, out)
+    write_tables({name: getattr(renamed, name) for name in CATALOG_NAMES}, out)
     return report.orderBy("entity", "entity_id")
 
 
 # --- reference SQL ----------------------------------------------------------------
 
-_HISTORY_CTE = """
+LISTENER_VERSIONS_CTE = """
 WITH base AS (
     SELECT listener_id, COALESCE(listener_name, 'Unknown') AS n, COALESCE(email, 'Unknown') AS e,
            created_date
@@ -325,10 +318,10 @@ versions AS (
     FROM eff JOIN base b ON b.listener_id = eff.listener_id
 )"""
 
-BUILD_LISTENER_HISTORY_SQL = _HISTORY_CTE + """
+BUILD_LISTENER_HISTORY_SQL = LISTENER_VERSIONS_CTE + """
 SELECT source_listener_id, listener_name, email, created_date, from_dt, to_dt FROM versions"""
 
-CURRENT_LISTENERS_SQL = _HISTORY_CTE + """
+CURRENT_LISTENERS_SQL = LISTENER_VERSIONS_CTE + """
 SELECT v.source_listener_id, v.listener_name, v.email, v.from_dt, c.versions
 FROM versions v JOIN (
     SELECT source_listener_id, COUNT(*) AS versions, MAX(t) AS last_t FROM versions GROUP BY 1

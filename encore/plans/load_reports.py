@@ -16,11 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions.dates import OPEN_END, date_key, key_to_date, minus_minute, months_before, ts_literal
+from encore.functions.dates import OPEN_END, key_to_date, minus_minute, months_before, ts_literal
 from encore.operators.changes import delete_matching
 from encore.operators.plays import distinct_plays
 from encore.operators.sequence import neighbour
-from encore.plans.history import build_listener_history, listener_snapshot_at
+from encore.plans.history import LISTENER_VERSIONS_CTE, build_listener_history, listener_snapshot_at
 from encore.plans.warehouse import (
     DEFAULT_RUN_TS,
     LoadedWarehouse,
@@ -33,7 +33,6 @@ from encore.plans.warehouse import (
     load_dim_listener,
     plays_with_versions,
     run_etl,
-    unknown_member,
 )
 from encore.session import work_dir
 from encore.sources.schemas import OPERATIONAL_TABLES, WAREHOUSE_TABLES
@@ -253,13 +252,7 @@ def point_in_time_listener_lookup_job(spark: SparkSession, root: str) -> DataFra
     return point_in_time_listener_lookup(read_sources(spark, root))
 
 
-def _history_sql() -> str:
-    from encore.plans.history import _HISTORY_CTE
-
-    return _HISTORY_CTE
-
-
-LOAD_FACT_PLAY_HISTORY_SQL = _history_sql() + """,
+LOAD_FACT_PLAY_HISTORY_SQL = LISTENER_VERSIONS_CTE + """,
 plays AS (SELECT DISTINCT listener_id, song_id, play_date FROM play_history WHERE song_id IS NOT NULL)
 SELECT p.listener_id AS source_listener_id, v.from_dt AS version_from_dt, p.song_id AS source_song_id,
        CAST(year(p.play_date) * 10000 + month(p.play_date) * 100 + day(p.play_date) AS INTEGER) AS play_date_key
@@ -267,7 +260,7 @@ FROM plays p JOIN versions v ON v.source_listener_id = p.listener_id
  AND v.from_dt <= CAST(p.play_date AS TIMESTAMP) AND CAST(p.play_date AS TIMESTAMP) <= v.to_dt
 WHERE p.song_id IN (SELECT song_id FROM song)"""
 
-POINT_IN_TIME_LISTENER_LOOKUP_SQL = _history_sql() + """,
+POINT_IN_TIME_LISTENER_LOOKUP_SQL = LISTENER_VERSIONS_CTE + """,
 plays AS (SELECT DISTINCT listener_id, song_id, play_date FROM play_history WHERE song_id IS NOT NULL)
 SELECT p.listener_id, p.song_id, p.play_date, v.listener_name, v.email
 FROM plays p JOIN versions v ON v.source_listener_id = p.listener_id
@@ -644,7 +637,7 @@ def dw_purge_recent_plays_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-DW_PURGE_RECENT_PLAYS_SQL = _history_sql() + """,
+DW_PURGE_RECENT_PLAYS_SQL = LISTENER_VERSIONS_CTE + """,
 plays AS (SELECT DISTINCT listener_id, song_id, play_date FROM play_history WHERE song_id IS NOT NULL),
 fact AS (
     SELECT p.listener_id, p.song_id, p.play_date

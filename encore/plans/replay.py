@@ -36,7 +36,7 @@ from encore.operators.plays import distinct_plays
 from encore.operators.sequence import neighbour
 from encore.plans.history import (
     INITIAL_CHANGE,
-    _CATALOG,
+    CATALOG_NAMES,
     apply_catalog_changes,
     build_listener_history,
     known_updates,
@@ -73,7 +73,7 @@ def change_times(src: SourceTables) -> DataFrame:
 def _catalog_ids(src: SourceTables) -> DataFrame:
     parts = [
         getattr(src, entity).select(F.lit(entity).alias("entity"), F.col(id_col).alias("entity_id"))
-        for entity, (id_col, _) in _CATALOG.items()
+        for entity, (id_col, _) in CATALOG_NAMES.items()
     ]
     out = parts[0]
     for p in parts[1:]:

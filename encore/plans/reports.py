@@ -70,7 +70,7 @@ def metric_parity_report(src: SourceTables) -> DataFrame:
     # All 26 metrics read the same plays and the same fact: materialize each once.
     plays = checkpointed(src.play_history.filter(F.col("song_id").isNotNull()).dropDuplicates(PLAY_KEY))
     src = src.replace(play_history=plays)
-    loaded = history_warehouse(src)
+    loaded = history_warehouse(src, pin_dimensions=True)
     dw = loaded.materialized().replace(fact_play_history=checkpointed(loaded.fact_play_history))
     parts = []
     for name in PAIRED:

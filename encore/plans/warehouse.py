@@ -411,7 +411,9 @@ class LoadedWarehouse:
     Tables depend on each other in load order (dimensions before facts). Computing
     them on first use means a report that reads only the play fact and the song
     dimension never builds the playlist dimension. ``as_dict`` forces all of them in
-    load order, as a full load that writes every table does.
+    load order, as a full load that writes every table does. With ``pin_dimensions``
+    the keyed dimensions are checkpointed once built, which keeps the plans of chained
+    loads from growing with every load.
     """
 
     def __init__(
@@ -420,17 +422,19 @@ class LoadedWarehouse:
         previous: Warehouse | None,
         run_ts: dt.datetime,
         listener_history: DataFrame | None = None,
+        pin_dimensions: bool = True,
     ):
         self.src = src
         self.previous = previous or empty_warehouse(src.genre.sparkSession)
         self.run_ts = run_ts
         self.listener_history = listener_history
+        self.pin_dimensions = pin_dimensions
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._cache:
             df = build()
-            if name in ("dim_listener", "dim_song", "dim_playlist"):
+            if self.pin_dimensions and name in ("dim_listener", "dim_song", "dim_playlist"):
                 # A keyed dimension feeds several later steps (other dimensions, both
                 # facts, the next load). Materializing it once keeps those plans small
                 # and its keys fixed, instead of re-planning the merge in every consumer.
@@ -536,7 +540,14 @@ def run_etl(
     return LoadedWarehouse(src, dw, run_ts, listener_history)
 
 
-def history_warehouse(src: SourceTables, run_ts: dt.datetime = DEFAULT_RUN_TS) -> LoadedWarehouse:
-    """A warehouse loaded from the source tables with listener versions replayed from the feed."""
+def history_warehouse(
+    src: SourceTables, run_ts: dt.datetime = DEFAULT_RUN_TS, pin_dimensions: bool = False
+) -> LoadedWarehouse:
+    """A warehouse loaded from the source tables with listener versions replayed from the feed.
+
+    Used on its own (one load, read by a report), its dimensions stay lazy: their keys
+    are deterministic and each is read by few plans, so materializing them would cost
+    a job each for no gain. Pass ``pin_dimensions`` when further loads build on it.
+    """
     history = build_listener_history(src.listener, src.listener_update)
-    return run_etl(src, None, run_ts, listener_history=history)
+    return LoadedWarehouse(src, None, run_ts, history, pin_dimensions=pin_dimensions)

@@ -124,6 +124,14 @@ def write_tables(
         writer.parquet(table_path(root, name))
 
 
+def init_tables(spark: SparkSession, root: str, names: Iterable[str]) -> None:
+    """Create empty tables with their declared schemas under a new folder ``root``.
+
+    Starting over means a new root: existing snapshots are left alone, never dropped.
+    """
+    write_tables({name: empty_table(spark, name) for name in names}, root)
+
+
 def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
     """The target table with extra rows, matched by column name."""
     return target.unionByName(rows.select(*target.columns))

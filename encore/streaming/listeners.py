@@ -22,7 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.plans.history import VERSION_COLUMNS, build_listener_history, initial_versions
+from encore.plans.history import (
+    BUILD_LISTENER_HISTORY_SQL,
+    VERSION_COLUMNS,
+    build_listener_history,
+    initial_versions,
+)
 from encore.session import work_dir
 from encore.sources.schemas import SOURCE_SCHEMAS
 from encore.sources.tables import read_table
@@ -108,10 +113,5 @@ def stream_listener_history_job(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*VERSION_COLUMNS)
 
 
-def _sql() -> str:
-    from encore.plans.history import BUILD_LISTENER_HISTORY_SQL
-
-    return BUILD_LISTENER_HISTORY_SQL
-
-
-STREAM_LISTENER_HISTORY_SQL = _sql()
+# The stream ends in the same versions as the batch replay of the whole feed.
+STREAM_LISTENER_HISTORY_SQL = BUILD_LISTENER_HISTORY_SQL
