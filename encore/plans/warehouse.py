@@ -541,13 +541,13 @@ def run_etl(
 
 
 def history_warehouse(
-    src: SourceTables, run_ts: dt.datetime = DEFAULT_RUN_TS, pin_dimensions: bool = False
+    src: SourceTables, run_ts: dt.datetime = DEFAULT_RUN_TS, pin_dimensions: bool = True
 ) -> LoadedWarehouse:
     """A warehouse loaded from the source tables with listener versions replayed from the feed.
 
-    Used on its own (one load, read by a report), its dimensions stay lazy: their keys
-    are deterministic and each is read by few plans, so materializing them would cost
-    a job each for no gain. Pass ``pin_dimensions`` when further loads build on it.
+    Dimensions are pinned by default: reports read the song and listener dimensions
+    both through the fact and directly, and recomputing the merges costs more than
+    one checkpoint each (measured about twice as slow for the fan report at sf0.1).
     """
     history = build_listener_history(src.listener, src.listener_update)
     return LoadedWarehouse(src, None, run_ts, history, pin_dimensions=pin_dimensions)
