@@ -3,27 +3,29 @@
 - ``approx_avg_monthly_plays``: distinct plays (a HyperLogLog++ sketch of 64-bit key
   hashes, merged map-side, so no play key is shuffled) over distinct active
   listener-months (counted exactly; there are at most listeners x months of them).
-- ``approx_top_songs``: distinct sampling. A play key is kept when its hash falls below
-  a threshold, so every copy of a key is kept or dropped together and the kept keys
-  are a uniform sample of the distinct plays; per-song counts of the sample, scaled up,
-  estimate the distinct counts. The rate is chosen from a sketch of the total so that
-  the sample has at most ``max_sample`` keys (below that the count is exact), which
-  bounds the shuffle and keeps the estimate within 0.001 of the total with wide margin.
+- ``approx_top_songs``: adaptive distinct sampling in one scan. Each task keeps the
+  distinct play keys whose hash has at least L trailing zero bits and raises L when it
+  holds more than ``cap`` keys, so task memory is bounded and every copy of a key is
+  kept or dropped together. Cut to the deepest level, the samples are a uniform sample
+  of the distinct plays; per-song counts scaled by 2^L estimate the distinct counts.
+  With the default cap the sample keeps millions of keys, far more than the 0.001 x
+  total accuracy needs, and below the cap the count is exact.
 - ``approx_monthly_play_quantiles``: exact per-listener monthly counts, then
   ``percentile_approx`` per month, a mergeable quantile sketch with 0.1% rank error.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.dates import month_label
 from encore.operators.plays import distinct_plays
+from encore.session import checkpointed
 from encore.sources.tables import read_table
 
-HASH_SPACE = 1 << 40
-
 
 def _known(play_history: DataFrame) -> DataFrame:
     return play_history.filter(F.col("song_id").isNotNull())
@@ -56,26 +58,62 @@ def approx_avg_monthly_plays(play_history: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-def sample_rate(play_history: DataFrame, max_sample: int) -> float:
-    """Fraction of distinct keys to keep so that about ``max_sample`` remain (at most 1)."""
-    estimate = _known(play_history).agg(F.approx_count_distinct(_key_hash(), 0.02).alias("n")).first().n
-    if not estimate:
-        return 1.0
-    return min(1.0, max_sample / float(estimate))
+SAMPLE_SCHEMA = "listener_id long, song_id long, play_date date, level int, task_level int"
 
 
-def approx_top_songs(play_history: DataFrame, k: int = 20, max_sample: int = 16_000_000) -> DataFrame:
-    """About the ``k`` most played song ids with estimated distinct play counts."""
-    rate = sample_rate(play_history, max_sample)
-    plays = _known(play_history)
-    if rate < 1.0:
-        threshold = int(rate * HASH_SPACE)
-        plays = plays.filter(F.pmod(_key_hash(), F.lit(HASH_SPACE)) < threshold)
+def _trailing_zeros(h: np.ndarray) -> np.ndarray:
+    """Number of trailing zero bits of each 64-bit hash (64 for zero)."""
+    x = h.astype(np.uint64)
+    low = x & (~x + np.uint64(1))
+    out = np.full(len(x), 64, dtype=np.int32)
+    nz = low != 0
+    out[nz] = np.log2(low[nz].astype(np.float64)).astype(np.int32)
+    return out
+
+
+def _adaptive_sample(cap: int):
+    """Per task: distinct play keys whose hash has at least ``level`` trailing zero bits.
+
+    The level starts at 0 (keep everything) and rises by one whenever more than ``cap``
+    distinct keys are held, dropping the keys below it, so memory stays at ``cap`` keys
+    however large the task's input. Copies of a key share its hash, so they are kept
+    or dropped together.
+    """
+
+    def run(batches):
+        level = 0
+        held = None
+        for pdf in batches:
+            pdf = pdf.assign(level=_trailing_zeros(pdf.pop("h").to_numpy()))
+            pdf = pdf[pdf.level >= level]
+            held = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
+            held = held.drop_duplicates(subset=["listener_id", "song_id", "play_date"])
+            while len(held) > cap:
+                level += 1
+                held = held[held.level >= level]
+        if held is not None:
+            yield held.assign(task_level=level).astype({"level": "int32", "task_level": "int32"})
+
+    return run
+
+
+def approx_top_songs(play_history: DataFrame, k: int = 20, cap: int = 1 << 21) -> DataFrame:
+    """About the ``k`` most played song ids with estimated distinct play counts.
+
+    One scan of the log: every task keeps an adaptive distinct sample of at most ``cap``
+    play keys. The samples are cut to the deepest level any task reached (a uniform
+    sample of the distinct plays at rate 2^-level), counted per song and scaled up.
+    When no task overflows the count is exact.
+    """
+    keyed = _known(play_history).select("listener_id", "song_id", "play_date", _key_hash().alias("h"))
+    sample = checkpointed(keyed.mapInPandas(_adaptive_sample(cap), SAMPLE_SCHEMA))
+    depth = sample.agg(F.coalesce(F.max("task_level"), F.lit(0)).alias("d")).scalar()
     counts = (
-        plays.select("listener_id", "song_id", "play_date")
+        sample.filter(F.col("level") >= depth)
+        .select("listener_id", "song_id", "play_date")
         .distinct()
         .groupBy("song_id")
-        .agg((F.count(F.lit(1)) / F.lit(rate)).cast("double").alias("play_count_estimate"))
+        .agg((F.count(F.lit(1)) * F.pow(F.lit(2.0), depth)).cast("double").alias("play_count_estimate"))
     )
     return counts.orderBy(F.col("play_count_estimate").desc(), F.col("song_id").asc()).limit(k)
 
@@ -112,7 +150,8 @@ def approx_monthly_play_quantiles_job(spark: SparkSession, root: str) -> DataFra
     return approx_monthly_play_quantiles(read_table(spark, root, "play_history"))
 
 
-# Below ``max_sample`` distinct plays the estimate is the exact count, which this states.
+# While no task holds more than ``cap`` distinct plays the estimate is the exact count,
+# which this states.
 APPROX_TOP_SONGS_SQL = """
 SELECT song_id, CAST(COUNT(*) AS DOUBLE) AS play_count_estimate
 FROM (SELECT DISTINCT listener_id, song_id, play_date FROM play_history WHERE song_id IS NOT NULL)

@@ -42,8 +42,8 @@ def test_top_songs_sampled_path_within_bound(spark):
     raw = _plays(spark)
     exact = distinct_plays(raw).groupBy("song_id").count().toPandas().set_index("song_id")["count"]
     total = exact.sum()
-    got = approx_top_songs(raw, max_sample=int(total * 0.6)).collect()
-    # A 60% distinct sample: the dominant song's estimate is still close.
+    got = approx_top_songs(raw, cap=4000).collect()
+    # Each task's sample overflows the small cap, so a sampled level is used.
     top = max(got, key=lambda r: r.play_count_estimate)
     assert abs(top.play_count_estimate - exact[top.song_id]) <= 0.01 * total
 
