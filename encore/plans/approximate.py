@@ -61,30 +61,29 @@ def approx_avg_monthly_plays(play_history: DataFrame, rsd: float = 0.01) -> Data
 SAMPLE_SCHEMA = "listener_id long, song_id long, play_date date, level int, task_level int"
 
 
-def _trailing_zeros(h: np.ndarray) -> np.ndarray:
-    """Number of trailing zero bits of each 64-bit hash (64 for zero)."""
-    x = h.astype(np.uint64)
-    low = x & (~x + np.uint64(1))
-    out = np.full(len(x), 64, dtype=np.int32)
-    nz = low != 0
-    out[nz] = np.log2(low[nz].astype(np.float64)).astype(np.int32)
-    return out
-
-
 def _adaptive_sample(cap: int):
     """Per task: distinct play keys whose hash has at least ``level`` trailing zero bits.
 
     The level starts at 0 (keep everything) and rises by one whenever more than ``cap``
     distinct keys are held, dropping the keys below it, so memory stays at ``cap`` keys
     however large the task's input. Copies of a key share its hash, so they are kept
-    or dropped together.
+    or dropped together. Everything the task runs is defined in here, so it ships to
+    the Python workers by value and needs nothing but numpy and pandas there.
     """
 
+    def trailing_zeros(h: np.ndarray) -> np.ndarray:
+        x = h.astype(np.uint64)
+        low = x & (~x + np.uint64(1))
+        out = np.full(len(x), 64, dtype=np.int32)
+        nz = low != 0
+        out[nz] = np.log2(low[nz].astype(np.float64)).astype(np.int32)
+        return out
+
     def run(batches):
         level = 0
         held = None
         for pdf in batches:
-            pdf = pdf.assign(level=_trailing_zeros(pdf.pop("h").to_numpy()))
+            pdf = pdf.assign(level=trailing_zeros(pdf.pop("h").to_numpy()))
             pdf = pdf[pdf.level >= level]
             held = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
             held = held.drop_duplicates(subset=["listener_id", "song_id", "play_date"])

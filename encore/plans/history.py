@@ -282,7 +282,7 @@ def apply_catalog_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return report.orderBy("entity", "entity_id")
 
 
-# --- reference SQL ----------------------------------------------------------------
+# --- SQL statements ----------------------------------------------------------------
 
 LISTENER_VERSIONS_CTE = """
 WITH base AS (

@@ -424,7 +424,11 @@ def warehouse_invariants(dw: Warehouse | LoadedWarehouse, src: SourceTables) ->
     )
     listed = (
         playlist_fact_as_ids(dw)
-        .select(F.col("source_playlist_id").alias("playlist_id"), F.col("source_song_id").alias("song_id"), F.lit(True).alias("_f"))
+        .select(
+            F.col("source_playlist_id").alias("playlist_id"),
+            F.col("source_song_id").alias("song_id"),
+            F.lit(True).alias("_f"),
+        )
     )
     source_pairs = (
         src.playlist_song.select("playlist_id", "song_id")

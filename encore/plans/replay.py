@@ -101,7 +101,10 @@ def last_effective_renames(src: SourceTables) -> DataFrame:
         .select("entity", "entity_id", "changed_at", or_unknown("name").alias("dim_name"))
     )
     originals = apply_catalog_changes(src).select(
-        "entity", "entity_id", ts_literal(INITIAL_CHANGE).alias("changed_at"), or_unknown("original_name").alias("dim_name")
+        "entity",
+        "entity_id",
+        ts_literal(INITIAL_CHANGE).alias("changed_at"),
+        or_unknown("original_name").alias("dim_name"),
     )
     steps = originals.unionByName(at_time)
     with_prev = neighbour(steps, ["entity", "entity_id"], ["changed_at"], ["dim_name"], step=-1)
@@ -119,7 +122,10 @@ def owner_name_changes(history: DataFrame) -> DataFrame:
     )
     with_prev = neighbour(steps, ["source_listener_id"], ["changed_at"], ["listener_name"], step=-1)
     return (
-        with_prev.filter(F.col("prev_listener_name").isNotNull() & differs(F.col("listener_name"), F.col("prev_listener_name")))
+        with_prev.filter(
+            F.col("prev_listener_name").isNotNull()
+            & differs(F.col("listener_name"), F.col("prev_listener_name"))
+        )
         .groupBy("source_listener_id")
         .agg(F.max("changed_at").alias("renamed_at"))
     )
@@ -204,7 +210,9 @@ def replay_source_snapshots(src: SourceTables, start: dt.datetime | None = None)
     fact_play_history = new_fact_plays(
         empty.fact_play_history, distinct_plays(src.play_history), initial_dimension_view(dim_listener), dim_song, t0
     )
-    fact_playlist_song = load_fact_playlist_song(empty.fact_playlist_song, src.playlist_song, dim_playlist, dim_song, t0)
+    fact_playlist_song = load_fact_playlist_song(
+        empty.fact_playlist_song, src.playlist_song, dim_playlist, dim_song, t0
+    )
     return Warehouse(
         dim_genre=dim_genre,
         dim_artist=dim_artist,

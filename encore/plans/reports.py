@@ -109,7 +109,7 @@ def refresh_dashboard_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return refresh_dashboard_tables(read_sources(spark, root), work_dir(spark, "dashboard"))
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- SQL statements ------------------------------------------------------------------
 
 def _rounded(sql: str, name: str) -> str:
     """Wrap a metric's SQL so its double column compares after rounding."""

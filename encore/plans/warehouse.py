@@ -111,7 +111,8 @@ def load_dim_genre(dim: DataFrame, genre: DataFrame, run_ts: dt.datetime) -> Dat
     source = genre.select(
         F.col("genre_id").alias("source_genre_id"), or_unknown("genre_name").alias("genre_name")
     )
-    return scd1_merge(_seeded(dim, "dim_genre", "source_genre_id", run_ts), source, "source_genre_id", ["genre_name"], run_ts)
+    seeded = _seeded(dim, "dim_genre", "source_genre_id", run_ts)
+    return scd1_merge(seeded, source, "source_genre_id", ["genre_name"], run_ts)
 
 
 def load_dim_artist(dim: DataFrame, artist: DataFrame, run_ts: dt.datetime) -> DataFrame:

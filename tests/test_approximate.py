@@ -66,3 +66,12 @@ def test_quantiles_within_one_percent_rank(spark):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
     assert set(got) == set(counts.index.get_level_values(0))
     assert isinstance(pd.__version__, str)
+
+
+def test_sampler_ships_without_the_package():
+    """The per-task sampler must not need this package on the Python workers."""
+    from pyspark import cloudpickle
+
+    from encore.plans.approximate import _adaptive_sample
+
+    assert b"encore" not in cloudpickle.dumps(_adaptive_sample(10))
