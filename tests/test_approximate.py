@@ -68,10 +68,20 @@ def test_quantiles_within_one_percent_rank(spark):
     assert isinstance(pd.__version__, str)
 
 
-def test_sampler_ships_without_the_package():
-    """The per-task sampler must not need this package on the Python workers."""
+def test_sampler_ships_without_the_package(tmp_path):
+    """The per-task sampler must load on a Python worker that cannot import this package."""
+    import subprocess
+    import sys
+
     from pyspark import cloudpickle
 
     from encore.plans.approximate import _adaptive_sample
 
-    assert b"encore" not in cloudpickle.dumps(_adaptive_sample(10))
+    payload = cloudpickle.dumps(_adaptive_sample(10))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    code = "import pickle, sys; f = pickle.loads(sys.stdin.buffer.read()); print(callable(f))"
+    done = subprocess.run(
+        [sys.executable, "-c", code], input=payload, cwd=tmp_path, env=env, capture_output=True, timeout=120
+    )
+    assert done.returncode == 0, done.stderr.decode()
+    assert done.stdout.strip() == b"True"
