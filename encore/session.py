@@ -16,10 +16,18 @@ from pyspark.sql import SparkSession
 # Settings the jobs assume. Adaptive execution re-plans joins from runtime sizes
 # (size-checked broadcasts), coalesces small shuffle partitions and splits skewed join
 # partitions, which matters because one song or listener may hold a large share of plays.
+#
+# Partition sizing: scans split files into ~256 MB inputs, and shuffles start from
+# ``spark.sql.shuffle.partitions`` (set it per cluster to roughly shuffled bytes / 256 MB,
+# e.g. tens of thousands for a 100 TB play log) and are coalesced by adaptive execution
+# towards the advisory size, so small stages do not pay for thousands of tiny tasks.
+# The range-partitioned ordered operators use the same number of ranges.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
