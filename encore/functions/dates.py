@@ -62,14 +62,17 @@ def key_to_date(key_col: Column | str) -> Column:
 
 
 def round_to_minute(ts_col: Column | str) -> Column:
-    """Round a timestamp to the nearest minute, half a minute rounding up.
+    """Round a timestamp without time zone to the nearest minute, half a minute up.
 
-    ``date_trunc`` returns a zoned timestamp, so the result is cast back to a
-    timestamp without time zone.
+    Built from the wall-clock fields rather than ``date_trunc``, which goes through a
+    zoned timestamp in the session time zone and would move times that fall in a
+    daylight-saving gap of that zone.
     """
     c = F.col(ts_col) if isinstance(ts_col, str) else ts_col
     shifted = F.timestamp_add("SECOND", F.lit(30), c)
-    return F.date_trunc("minute", shifted).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(
+        F.year(shifted), F.month(shifted), F.dayofmonth(shifted), F.hour(shifted), F.minute(shifted), F.lit(0)
+    )
 
 
 def minus_minute(ts_col: Column | str) -> Column:

@@ -79,18 +79,29 @@ def _adaptive_sample(cap: int):
         out[nz] = np.log2(low[nz].astype(np.float64)).astype(np.int32)
         return out
 
+    key = ["listener_id", "song_id", "play_date"]
+
+    def compact(parts, level):
+        held = pd.concat(parts, ignore_index=True).drop_duplicates(subset=key)
+        while len(held) > cap:
+            level += 1
+            held = held[held.level >= level]
+        return held, level
+
     def run(batches):
-        level = 0
-        held = None
+        # Batches are buffered and deduplicated only when the buffer passes twice the
+        # cap, so each row is compacted a bounded number of times (linear work).
+        level, parts, buffered = 0, [], 0
         for pdf in batches:
             pdf = pdf.assign(level=trailing_zeros(pdf.pop("h").to_numpy()))
             pdf = pdf[pdf.level >= level]
-            held = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
-            held = held.drop_duplicates(subset=["listener_id", "song_id", "play_date"])
-            while len(held) > cap:
-                level += 1
-                held = held[held.level >= level]
-        if held is not None:
+            parts.append(pdf)
+            buffered += len(pdf)
+            if buffered > 2 * cap:
+                held, level = compact(parts, level)
+                parts, buffered = [held], len(held)
+        if parts:
+            held, level = compact(parts, level)
             yield held.assign(task_level=level).astype({"level": "int32", "task_level": "int32"})
 
     return run
