@@ -8,7 +8,6 @@ shared checkpoint directory for intermediate tables that must survive executor l
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,28 +39,27 @@ def recommended_conf() -> dict[str, str]:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint directory configured for the cluster.
+    """Return the folder that holds intermediate results, the same rule for every master.
 
-    It comes from ``SparkContext.setCheckpointDir`` or the ``spark.checkpoint.dir``
-    setting. On a cluster the jobs refuse to guess one, because a machine-local folder
-    does not survive the loss of the executor that wrote it. A single-process session
-    (``local`` master) has no other machine to lose, so there a fresh temporary folder
-    is taken when none is set.
+    The configured checkpoint folder comes first (``SparkContext.setCheckpointDir`` or the
+    ``spark.checkpoint.dir`` setting), then a folder under ``spark.sql.warehouse.dir``. A
+    machine-local warehouse is refused on a cluster: what one executor writes there, the
+    others cannot read.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None) or None
-        if not found and sc.master.startswith("local"):
-            found = tempfile.mkdtemp(prefix="encore-checkpoints-")
-        if found:
-            sc.setCheckpointDir(found)
-            found = sc.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder on shared storage"
-        )
+        found = spark.conf.get("spark.checkpoint.dir", None)
+        if not found:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            if warehouse.startswith(("file:", "/")) and not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "no shared folder for intermediate results: set spark.checkpoint.dir "
+                    "to a folder that every executor can read and write"
+                )
+            found = f"{warehouse.rstrip('/')}/_checkpoints"
+        sc.setCheckpointDir(found)
+        found = sc.getCheckpointDir()
     return found
 
 
