@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, line_dedup, packing, quality, simhash_dedup
+from encore.llm import decontamination, line_dedup, packing, quality, sharding, simhash_dedup, warc_archive
 from encore.llm.tables import read_table
 
 
@@ -52,3 +52,21 @@ def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the group of near-duplicates that it belongs to."""
     return simhash_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record in a content-addressed web archive, as read back from it."""
+    archive = warc_archive.archive_pages(read_table(spark, folder, "pages"), F.current_timestamp())
+    return warc_archive.record_summaries(archive).withColumnRenamed("id", "page_id")
+
+
+#: Shards over which documents are spread.
+SHARDS = 256
+
+
+def place_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, and where it would go if one more shard were added."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "n_chars")
+    now = sharding.place(docs, "doc_id", sharding.shard_names(SHARDS)).withColumnRenamed("shard", "shard_now")
+    grown = sharding.place(now, "doc_id", sharding.shard_names(SHARDS + 1))
+    return grown.select("doc_id", "slot", F.col("shard_now").alias("shard"), F.col("shard").alias("shard_if_one_more"))
