@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, line_dedup, packing, quality, sharding, simhash_dedup, warc_archive
+from encore.llm import (
+    decontamination,
+    html_extraction,
+    line_dedup,
+    packing,
+    quality,
+    sharding,
+    simhash_dedup,
+    warc_archive,
+)
 from encore.llm.tables import read_table
 
 
@@ -70,3 +79,9 @@ def place_documents(spark: SparkSession, folder: str) -> DataFrame:
     now = sharding.place(docs, "doc_id", sharding.shard_names(SHARDS)).withColumnRenamed("shard", "shard_now")
     grown = sharding.place(now, "doc_id", sharding.shard_names(SHARDS + 1))
     return grown.select("doc_id", "slot", F.col("shard_now").alias("shard"), F.col("shard").alias("shard_if_one_more"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = html_extraction.extract(read_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
