@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from encore.llm import (
     decontamination,
+    embedding_dedup,
     html_extraction,
     line_dedup,
     packing,
@@ -85,3 +86,8 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     found = html_extraction.extract(read_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The links of every embedding vector and the group of near-equal vectors that it belongs to."""
+    return embedding_dedup.near_vectors(read_table(spark, folder, "embeddings"))
