@@ -29,7 +29,7 @@ def plain(text: str) -> str:
     low = text.lower()
     if len(low) != len(text):
         low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-    return low.replace("\n", " ").replace("\t", " ").replace("\r", " ").replace(" ", " ")
+    return low.replace("\n", " ").replace("\t", " ").replace("\r", " ").replace("\u00a0", " ")
 
 
 def pieces(item: str, edits: int) -> list[tuple[int, str]]:
