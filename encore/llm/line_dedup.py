@@ -232,12 +232,11 @@ def delete_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     cuts = repeated_runs(docs, id_col, text_col, min_words)
     keyed = docs.drop("deleted_lines").withColumn("_text_hash", F.xxhash64(text_col))
-    cuts = cuts.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "cuts")
+    cuts = cuts.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("cuts").alias("_cuts"))
     joined = keyed.join(cuts, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
-    inside = lambda i: F.exists("cuts", lambda c: (c["first"] <= i) & (i <= c["last"]))
-    left = F.array_join(F.filter(F.split(text_col, "\n", -1), lambda x, i: ~inside(i)), "\n")
-    gone = F.aggregate("cuts", F.lit(0), lambda n, c: n + c["last"] - c["first"] + 1)
-    return joined.select(
-        *[F.when(F.col("cuts").isNull(), F.col(c)).otherwise(left).alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "deleted_lines"],
-        F.coalesce(gone, F.lit(0)).alias("deleted_lines"),
-    )
+    inside = lambda i: F.exists("_cuts", lambda c: (c["first"] <= i) & (i <= c["last"]))
+    left = F.array_join(F.filter(F.split(text_col, "\n", -1), lambda _, i: ~inside(i)), "\n")
+    text = F.when(F.col("_cuts").isNull(), F.col(text_col)).otherwise(left).alias(text_col)
+    gone = F.aggregate("_cuts", F.lit(0), lambda n, c: n + c["last"] - c["first"] + 1)
+    others = [text if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "deleted_lines"]
+    return joined.select(*others, F.coalesce(gone, F.lit(0)).alias("deleted_lines"))
