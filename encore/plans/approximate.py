@@ -3,27 +3,19 @@
 - ``approx_avg_monthly_plays``: distinct plays (a HyperLogLog++ sketch of 64-bit key
   hashes, merged map-side, so no play key is shuffled) over distinct active
   listener-months (counted exactly; there are at most listeners x months of them).
-- ``approx_top_songs``: adaptive distinct sampling in one scan. Each task keeps the
-  distinct play keys whose hash has at least L trailing zero bits and raises L when it
-  holds more than ``cap`` keys, so task memory is bounded and every copy of a key is
-  kept or dropped together. Cut to the deepest level, the samples are a uniform sample
-  of the distinct plays; per-song counts scaled by 2^L estimate the distinct counts.
-  With the default cap the sample keeps millions of keys, far more than the 0.001 x
-  total accuracy needs, and below the cap the count is exact.
+- ``approx_top_songs``: one mergeable distinct-count sketch of the plays of each song. Tasks
+  merge their sketches, so each copy of a play counts once and no play key is shuffled.
 - ``approx_monthly_play_quantiles``: exact per-listener monthly counts, then
   ``percentile_approx`` per month, a mergeable quantile sketch with 0.1% rank error.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.dates import month_label
 from encore.operators.plays import distinct_plays
-from encore.session import checkpointed
 from encore.sources.tables import read_table
 
 
@@ -58,72 +50,19 @@ def approx_avg_monthly_plays(play_history: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-SAMPLE_SCHEMA = "listener_id long, song_id long, play_date date, level int, task_level int"
+#: Base-2 logarithm of a sketch's registers: a standard error of about 0.2 % of a song's plays.
+SONG_SKETCH_SIZE = 18
 
 
-def _adaptive_sample(cap: int):
-    """Per task: distinct play keys whose hash has at least ``level`` trailing zero bits.
-
-    The level starts at 0 (keep everything) and rises by one whenever more than ``cap``
-    distinct keys are held, dropping the keys below it, so memory stays at ``cap`` keys
-    however large the task's input. Copies of a key share its hash, so they are kept
-    or dropped together. Everything the task runs is defined in here, so it ships to
-    the Python workers by value and needs nothing but numpy and pandas there.
-    """
-
-    def trailing_zeros(h: np.ndarray) -> np.ndarray:
-        x = h.astype(np.uint64)
-        low = x & (~x + np.uint64(1))
-        out = np.full(len(x), 64, dtype=np.int32)
-        nz = low != 0
-        out[nz] = np.log2(low[nz].astype(np.float64)).astype(np.int32)
-        return out
-
-    key = ["listener_id", "song_id", "play_date"]
-
-    def compact(parts, level):
-        held = pd.concat(parts, ignore_index=True).drop_duplicates(subset=key)
-        while len(held) > cap:
-            level += 1
-            held = held[held.level >= level]
-        return held, level
-
-    def run(batches):
-        # Batches are buffered and deduplicated only when the buffer passes twice the
-        # cap, so each row is compacted a bounded number of times (linear work).
-        level, parts, buffered = 0, [], 0
-        for pdf in batches:
-            pdf = pdf.assign(level=trailing_zeros(pdf.pop("h").to_numpy()))
-            pdf = pdf[pdf.level >= level]
-            parts.append(pdf)
-            buffered += len(pdf)
-            if buffered > 2 * cap:
-                held, level = compact(parts, level)
-                parts, buffered = [held], len(held)
-        if parts:
-            held, level = compact(parts, level)
-            yield held.assign(task_level=level).astype({"level": "int32", "task_level": "int32"})
-
-    return run
-
-
-def approx_top_songs(play_history: DataFrame, k: int = 20, cap: int = 1 << 21) -> DataFrame:
+def approx_top_songs(play_history: DataFrame, k: int = 20) -> DataFrame:
     """About the ``k`` most played song ids with estimated distinct play counts.
 
-    One scan of the log: every task keeps an adaptive distinct sample of at most ``cap``
-    play keys. The samples are cut to the deepest level any task reached (a uniform
-    sample of the distinct plays at rate 2^-level), counted per song and scaled up.
-    When no task overflows the count is exact.
+    A sketch is small for a song with few plays and has a fixed greatest size. A song with a
+    tenth of all plays is counted to within 0.001 of all plays at five standard errors.
     """
-    keyed = _known(play_history).select("listener_id", "song_id", "play_date", _key_hash().alias("h"))
-    sample = checkpointed(keyed.mapInPandas(_adaptive_sample(cap), SAMPLE_SCHEMA))
-    depth = sample.agg(F.coalesce(F.max("task_level"), F.lit(0)).alias("d")).scalar()
-    counts = (
-        sample.filter(F.col("level") >= depth)
-        .select("listener_id", "song_id", "play_date")
-        .distinct()
-        .groupBy("song_id")
-        .agg((F.count(F.lit(1)) * F.pow(F.lit(2.0), depth)).cast("double").alias("play_count_estimate"))
+    sketch = F.hll_sketch_agg(F.xxhash64("listener_id", "play_date"), F.lit(SONG_SKETCH_SIZE))
+    counts = _known(play_history).groupBy("song_id").agg(
+        F.hll_sketch_estimate(sketch).cast("double").alias("play_count_estimate")
     )
     return counts.orderBy(F.col("play_count_estimate").desc(), F.col("song_id").asc()).limit(k)
 
@@ -158,11 +97,3 @@ def approx_top_songs_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_monthly_play_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_monthly_play_quantiles(read_table(spark, root, "play_history"))
-
-
-# While no task holds more than ``cap`` distinct plays the estimate is the exact count,
-# which this states.
-APPROX_TOP_SONGS_SQL = """
-SELECT song_id, CAST(COUNT(*) AS DOUBLE) AS play_count_estimate
-FROM (SELECT DISTINCT listener_id, song_id, play_date FROM play_history WHERE song_id IS NOT NULL)
-GROUP BY song_id ORDER BY play_count_estimate DESC, song_id LIMIT 20"""

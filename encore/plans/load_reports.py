@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.dates import OPEN_END, key_to_date, minus_minute, months_before, ts_literal
@@ -387,9 +387,9 @@ ETL_RERUN_NOOP_SQL = "SELECT * FROM (VALUES " + ", ".join(
 def warehouse_invariants(dw: Warehouse | LoadedWarehouse, src: SourceTables) -> DataFrame:
     """Violation counts of the warehouse invariants (all 0 for a correct load).
 
-    ``overlapping_versions`` counts non-empty versions that overlap the version before
-    them in from_dt order; it is zero exactly when no two versions of a listener share
-    an instant, and is computed from neighbours, never from all pairs.
+    ``overlapping_versions`` counts the pairs of non-empty versions of a listener that share an
+    instant. Where any two overlap, so do two neighbours in from_dt order: only listeners with
+    such neighbours are counted further, by the versions still open at each start.
     """
     open_end = ts_literal(OPEN_END)
     real = dw.dim_listener.filter(F.col("source_listener_id") > 0)
@@ -402,7 +402,20 @@ def warehouse_invariants(dw: Warehouse | LoadedWarehouse, src: SourceTables) ->
         "source_listener_id", "from_dt", "listener_key", "to_dt"
     )
     with_prev = neighbour(non_empty, ["source_listener_id"], ["from_dt", "listener_key"], ["to_dt"], step=-1)
-    overlapping = with_prev.agg(F.count_if(F.col("from_dt") <= F.col("prev_to_dt")).alias("v"))
+    suspect = with_prev.filter(F.col("from_dt") <= F.col("prev_to_dt")).select("source_listener_id").distinct()
+    suspect = non_empty.join(suspect, "source_listener_id", "left_semi")
+    # A version ends after the starts at its last instant, which it still shares.
+    events = suspect.select("source_listener_id", F.col("from_dt").alias("at"), F.lit(1).alias("step")).unionByName(
+        suspect.select("source_listener_id", F.col("to_dt").alias("at"), F.lit(-1).alias("step"))
+    )
+    before = Window.partitionBy("source_listener_id").orderBy("at", F.col("step").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    overlapping = (
+        events.withColumn("open", F.sum("step").over(before))
+        .filter("step = 1")
+        .agg(F.coalesce(F.sum("open"), F.lit(0)).alias("v"))
+    )
 
     songs = dw.dim_song.select("song_key", F.col("source_song_id").alias("song_id"))
     held = (
@@ -440,22 +453,24 @@ def warehouse_invariants(dw: Warehouse | LoadedWarehouse, src: SourceTables) ->
     list_diff = listed.join(source_pairs, ["playlist_id", "song_id"], "full_outer").agg(
         F.count_if(F.col("_f").isNull() | F.col("_s").isNull()).alias("v")
     )
-    dangling_plays = (
-        dw.fact_play_history.join(dw.dim_listener.select("listener_key"), "listener_key", "left_anti")
-        .unionByName(dw.fact_play_history.join(dw.dim_song.select("song_key"), "song_key", "left_anti"))
-        .unionByName(
-            dw.fact_play_history.join(
-                F.broadcast(dw.dim_date.select(F.col("date_key").alias("play_date_key"))), "play_date_key", "left_anti"
-            )
-        )
-        .agg(F.count(F.lit(1)).alias("v"))
+    # A row counts once, however many of its keys match nothing.
+    days = F.broadcast(dw.dim_date.select(F.col("date_key").alias("play_date_key")))
+    linked_plays = (
+        dw.fact_play_history.join(dw.dim_listener.select("listener_key"), "listener_key", "left_semi")
+        .join(dw.dim_song.select("song_key"), "song_key", "left_semi")
+        .join(days, "play_date_key", "left_semi")
     )
-    dangling_lists = (
-        dw.fact_playlist_song.join(dw.dim_playlist.select("playlist_key"), "playlist_key", "left_anti")
-        .unionByName(dw.fact_playlist_song.join(dw.dim_song.select("song_key"), "song_key", "left_anti"))
-        .agg(F.count(F.lit(1)).alias("v"))
+    linked_lists = dw.fact_playlist_song.join(
+        dw.dim_playlist.select("playlist_key"), "playlist_key", "left_semi"
+    ).join(dw.dim_song.select("song_key"), "song_key", "left_semi")
+    counted = lambda df, sign: df.agg((F.count(F.lit(1)) * sign).alias("v"))
+    dangling = (
+        counted(dw.fact_play_history, 1)
+        .unionByName(counted(dw.fact_playlist_song, 1))
+        .unionByName(counted(linked_plays, -1))
+        .unionByName(counted(linked_lists, -1))
+        .agg(F.sum("v").alias("v"))
     )
-    dangling = dangling_plays.unionByName(dangling_lists).agg(F.sum("v").alias("v"))
     named = [
         ("one_current_version", one_current),
         ("overlapping_versions", overlapping),

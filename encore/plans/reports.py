@@ -1,9 +1,8 @@
 """Cross-model reports: metric parity between the two models, and the dashboard refresh.
 
 ``metric_parity_report`` computes metrics 1 to 13 on the source tables and on the
-warehouse loaded from them, and compares each pair as multisets of rows (doubles
-compared to nine significant digits). The comparison runs in Spark: each row is
-normalized to one text key, counted per key on each side, and the two counts joined.
+warehouse loaded from them, and compares each pair as multisets of rows, doubles by their
+relative difference.
 
 ``refresh_dashboard_tables`` loads the warehouse once, commits it, and computes all
 seventeen warehouse metrics from that one committed snapshot, writing each as a table.
@@ -11,7 +10,7 @@ seventeen warehouse metrics from that one committed snapshot, writing each as a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,26 +42,33 @@ PAIRED = [
 ]
 
 
-def _normalized(df: DataFrame) -> DataFrame:
-    """Each row as one text key; doubles rounded to nine significant digits."""
-    cols = [
-        F.format_string("%.8e", F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        else F.col(f.name)
-        for f in df.schema.fields
-    ]
-    packed = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
-    return df.select(packed.alias("row")).groupBy("row").agg(F.count(F.lit(1)).alias("n"))
+#: Relative difference up to which two doubles count as equal.
+TOLERANCE = 1e-9
+
+
+def _numbered(df: DataFrame, value: str) -> DataFrame:
+    """Rows keyed by their other columns as text and a number among equal ones; doubles in ``value``."""
+    doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    others = [F.col(c) for c in df.columns if c not in doubles] or [F.lit(0).alias("none")]
+    key = F.to_json(F.struct(*others), {"ignoreNullFields": "false"})
+    rows = df.select(key.alias("key"), F.array(*[F.col(c).cast("double") for c in doubles]).alias(value))
+    return rows.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(value)))
 
 
 def compare_results(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row: row counts of both sides and whether they hold the same multiset of rows."""
-    a, b = _normalized(left), _normalized(right)
-    joined = a.join(b.withColumnRenamed("n", "m"), "row", "full_outer")
+    """One row: row counts of both sides and whether they hold the same multiset of rows.
+
+    Doubles may differ by ``TOLERANCE``, relative to the larger one. The sides are small reports.
+    """
+    joined = _numbered(left, "a").join(_numbered(right, "b"), ["key", "n"], "full_outer")
+    close = lambda x, y: x.eqNullSafe(y) | F.coalesce(
+        F.abs(x - y) <= TOLERANCE * F.greatest(F.abs(x), F.abs(y)), F.lit(False)
+    )
+    same = F.coalesce(F.forall(F.zip_with("a", "b", close), lambda x: x), F.lit(False))
     return joined.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("source_rows"),
-        F.coalesce(F.sum("m"), F.lit(0)).cast("long").alias("warehouse_rows"),
-        F.coalesce(F.bool_and(F.col("n").eqNullSafe(F.col("m"))), F.lit(True)).alias("equal"),
+        F.count("a").alias("source_rows"),
+        F.count("b").alias("warehouse_rows"),
+        F.coalesce(F.bool_and(same), F.lit(True)).alias("equal"),
     )
 
 
@@ -107,35 +113,3 @@ def refresh_dashboard_tables(src: SourceTables, warehouse_root: str) -> DataFram
 
 def refresh_dashboard_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return refresh_dashboard_tables(read_sources(spark, root), work_dir(spark, "dashboard"))
-
-
-# --- SQL statements ------------------------------------------------------------------
-
-def _rounded(sql: str, name: str) -> str:
-    """Wrap a metric's SQL so its double column compares after rounding."""
-    doubles = {"avg_monthly_plays": "avg_plays_per_listener_month", "play_to_playlist_ratio": "ratio"}
-    if name not in doubles:
-        return f"SELECT * FROM ({sql})"
-    col = doubles[name]
-    return f"SELECT * REPLACE (round({col}, 6) AS {col}) FROM ({sql})"
-
-
-def _parity_sql() -> str:
-    parts = []
-    for name in PAIRED:
-        s = _rounded(getattr(sm, name.upper() + "_SQL"), name)
-        w = _rounded(getattr(wm, "DW_" + name.upper() + "_SQL"), name)
-        parts.append(
-            f"SELECT '{name}' AS metric, (SELECT COUNT(*) FROM ({s})) AS source_rows, "
-            f"(SELECT COUNT(*) FROM ({w})) AS warehouse_rows, "
-            f"(SELECT COUNT(*) FROM (({s}) EXCEPT ALL ({w}) UNION ALL (({w}) EXCEPT ALL ({s})))) = 0 AS equal"
-        )
-    return "\nUNION ALL\n".join(parts)
-
-
-METRIC_PARITY_REPORT_SQL = _parity_sql()
-
-REFRESH_DASHBOARD_TABLES_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS metric, (SELECT COUNT(*) FROM ({getattr(wm, name.upper() + '_SQL')})) AS rows"
-    for name in wm.WAREHOUSE_METRICS
-)

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.dates import (
+    key_to_date,
     HISTORY_START,
     OPEN_END,
     date_key,
@@ -250,6 +251,42 @@ def history_keys(history: DataFrame) -> DataFrame:
     return firsts.drop(RANGE).unionByName(later)
 
 
+#: What tells the versions of a replay from each other, with their number among equal ones.
+VERSION_IDENTITY = ["source_listener_id", "from_dt", "listener_name", "email", "_same"]
+
+
+def reloaded_listener_dim(previous: DataFrame, history: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The listener dimension after a further replay, in which stored versions keep their keys.
+
+    A replayed version that the dimension holds keeps its key, and its ``updated_dt`` unless its
+    end has moved. New versions are numbered above the largest key. A stored version that a late
+    change has made void stays with an empty interval, so facts that point to it still resolve;
+    stored facts are never linked anew.
+    """
+    columns = WAREHOUSE_SCHEMAS["dim_listener"].fieldNames()
+    alike = Window.partitionBy(*VERSION_IDENTITY[:-1])
+    held = previous.filter(F.col("source_listener_id") > 0).withColumn("_same", F.row_number().over(alike.orderBy("listener_key")))
+    replayed = history.drop(RANGE).withColumn("_same", F.row_number().over(alike.orderBy("changed_at")))
+    known = held.select(*VERSION_IDENTITY, "listener_key", F.col("to_dt").alias("_to"), F.col("updated_dt").alias("_updated"))
+    matched = checkpointed(replayed.join(known, VERSION_IDENTITY, "left"))
+    top = previous.agg(F.coalesce(F.max("listener_key"), F.lit(0)).alias("m")).scalar()
+    now = ts_literal(run_ts)
+    kept = matched.filter(F.col("listener_key").isNotNull()).withColumn(
+        "updated_dt", F.when(F.col("_to") == F.col("to_dt"), F.col("_updated")).otherwise(now)
+    )
+    fresh = number_rows(
+        matched.filter(F.col("listener_key").isNull()).drop("listener_key"),
+        ["source_listener_id", "changed_at"],
+        start=top + F.lit(1),
+        name="listener_key",
+    ).withColumn("updated_dt", now)
+    void = held.join(replayed.select(*VERSION_IDENTITY), VERSION_IDENTITY, "left_anti").withColumns(
+        {"to_dt": F.col("from_dt") - F.expr("INTERVAL 1 MINUTE"), "updated_dt": now}
+    )
+    unknown = previous.filter(F.col("source_listener_id") <= 0)
+    return unknown.select(*columns).unionByName(kept.select(*columns)).unionByName(fresh.select(*columns)).unionByName(void.select(*columns))
+
+
 def listener_dim_from_history(history: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """A listener dimension holding every replayed version, keyed in version order."""
     keyed = history_keys(history).withColumn("updated_dt", ts_literal(run_ts))
@@ -260,13 +297,19 @@ def listener_dim_from_history(history: DataFrame, run_ts: dt.datetime) -> DataFr
 
 # --- calendar ---------------------------------------------------------------------
 
-def build_dim_date(play_history: DataFrame) -> DataFrame:
+def build_dim_date(play_history: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """One row per day from January 1 of the first play year to December 31 of the last.
 
+    The days of ``previous``, the calendar before this load, stay covered: plays that the source
+    has given up since are still in the fact.
+
     The span is a two-value aggregate; the days are generated from it (one row per
     calendar day, a size bounded by the time span, not the data).
     """
     span = play_history.agg(F.min("play_date").alias("lo"), F.max("play_date").alias("hi"))
+    if previous is not None:
+        before = previous.agg(F.min("full_date").alias("lo"), F.max("full_date").alias("hi"))
+        span = span.unionByName(before).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     days = span.filter(F.col("lo").isNotNull()).select(
         F.explode(
             F.sequence(
@@ -360,10 +403,16 @@ def fact_play_rows(plays: DataFrame, dim_listener: DataFrame, dim_song: DataFram
 def new_fact_plays(
     fact: DataFrame, plays: DataFrame, dim_listener: DataFrame, dim_song: DataFrame, run_ts: dt.datetime
 ) -> DataFrame:
-    """Fact rows for plays the fact does not hold yet (matched on source listener id)."""
-    rows = fact_play_rows(plays, dim_listener, dim_song, run_ts)
-    held = fact.select("source_listener_id", "song_key", "play_date_key")
-    return rows.join(held, ["source_listener_id", "song_key", "play_date_key"], "left_anti")
+    """Fact rows for plays the fact does not hold yet (matched on source ids and date).
+
+    Held plays are left out before the version lookup, so a rerun looks up new plays only; a
+    play whose song arrives later is still new then.
+    """
+    songs = dim_song.select("song_key", F.col("source_song_id").alias("song_id"))
+    held = fact.join(songs, "song_key").select(
+        F.col("source_listener_id").alias("listener_id"), "song_id", key_to_date("play_date_key").alias("play_date")
+    )
+    return fact_play_rows(plays.join(held, held.columns, "left_anti"), dim_listener, dim_song, run_ts)
 
 
 def load_fact_playlist_song(
@@ -426,6 +475,7 @@ class LoadedWarehouse:
         pin_dimensions: bool = True,
     ):
         self.src = src
+        self.reload = previous is not None
         self.previous = previous or empty_warehouse(src.genre.sparkSession)
         self.run_ts = run_ts
         self.listener_history = listener_history
@@ -458,6 +508,8 @@ class LoadedWarehouse:
     @property
     def dim_listener(self) -> DataFrame:
         def build() -> DataFrame:
+            if self.listener_history is not None and self.reload:
+                return reloaded_listener_dim(self.previous.dim_listener, self.listener_history, self.run_ts)
             if self.listener_history is not None:
                 return listener_dim_from_history(self.listener_history, self.run_ts)
             return load_dim_listener(self.previous.dim_listener, self.src.listener, self.run_ts)
@@ -484,7 +536,7 @@ class LoadedWarehouse:
 
     @property
     def dim_date(self) -> DataFrame:
-        return self._get("dim_date", lambda: build_dim_date(self.src.play_history))
+        return self._get("dim_date", lambda: build_dim_date(self.src.play_history, self.previous.dim_date))
 
     @property
     def fact_playlist_song(self) -> DataFrame:
@@ -548,7 +600,7 @@ def history_warehouse(
 
     Dimensions are pinned by default: reports read the song and listener dimensions
     both through the fact and directly, and recomputing the merges costs more than
-    one checkpoint each (measured about twice as slow for the fan report at sf0.1).
+    one checkpoint each.
     """
     history = build_listener_history(src.listener, src.listener_update)
     return LoadedWarehouse(src, None, run_ts, history, pin_dimensions=pin_dimensions)

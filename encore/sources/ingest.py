@@ -4,7 +4,8 @@ Raw files are read with the declared schema; a file set whose columns are missin
 typed differently fails the job before any row is read. Rows that cannot be loaded
 (no song, unknown listener, unknown song) go to a quarantine folder with their reason;
 loadable rows collapse to one row per natural key with the first ingestion time and
-are appended, partitioned by ``play_month``, for keys the table does not hold yet.
+are appended, partitioned by ``play_month``, for keys that the table does not hold yet or
+holds with a later time only.
 Nothing is ever overwritten or deleted: running the job again on the same input adds
 nothing, so it yields the same table, and each run's quarantine goes to its own folder.
 """
@@ -74,10 +75,12 @@ def ingest_play_history(
     target = table_path(out_root, "plays")
     fresh = first_deliveries(valid)
     if _exists(spark, target):
-        held = spark.read.schema(PLAY_TABLE_SCHEMA).parquet(target).select(*PLAY_KEY)
+        held = spark.read.schema(PLAY_TABLE_SCHEMA).parquet(target).groupBy(*PLAY_KEY)
+        held = held.agg(F.min("first_ingested_at").alias("held_at"))
+        earlier = F.col("held_at").isNull() | (F.col("first_ingested_at") < F.col("held_at"))
         # Materialized before the append, so the rows to add never depend on files
         # that this run is writing into the same table.
-        fresh = checkpointed(fresh.join(held, PLAY_KEY, "left_anti"))
+        fresh = checkpointed(fresh.join(held, PLAY_KEY, "left").filter(earlier).drop("held_at"))
     (
         fresh
         # Already hash-partitioned on the full key by the deduplication: no second shuffle.
@@ -86,9 +89,9 @@ def ingest_play_history(
         .partitionBy("play_month")
         .parquet(target)
     )
-    return spark.read.schema(PLAY_TABLE_SCHEMA).parquet(target).select(
-        *PLAY_KEY, "play_month", "first_ingested_at"
-    )
+    # A key that a later run delivers with an earlier time has a row for each; the earliest counts.
+    stored = spark.read.schema(PLAY_TABLE_SCHEMA).parquet(target).groupBy(*PLAY_KEY, "play_month")
+    return stored.agg(F.min("first_ingested_at").alias("first_ingested_at"))
 
 
 PLAY_TABLE_SCHEMA = T.StructType(

@@ -30,8 +30,8 @@ from encore.plans.history import (
 )
 from encore.session import work_dir
 from encore.sources.schemas import SOURCE_SCHEMAS
-from encore.sources.tables import read_table
-from encore.streaming.log import BatchTable
+from encore.sources.tables import read_table, table_path
+from encore.streaming.log import BatchTable, stream_source
 from encore.streaming.plays import run_stream
 
 FEED_SCHEMA = SOURCE_SCHEMAS["listener_update"]
@@ -48,13 +48,13 @@ VERSION_SCHEMA = T.StructType(
 )
 
 
-def read_feed_stream(spark: SparkSession, folder: str, name_glob: str = "*", files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", name_glob)
-        .parquet(folder)
-    )
+def read_feed_stream(
+    spark: SparkSession, folder: str, name_glob: str = "*", files_per_batch: int | None = None
+) -> DataFrame:
+    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", name_glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 class ListenerHistorySink:
@@ -107,9 +107,8 @@ def stream_listener_history(
 
 def stream_listener_history_job(spark: SparkSession, root: str) -> DataFrame:
     listener = read_table(spark, root, "listener")
-    out = stream_listener_history(
-        spark, root, listener, work_dir(spark, "stream-listeners"), name_glob="listener_update.parquet"
-    )
+    folder, name = stream_source(spark, table_path(root, "listener_update"))
+    out = stream_listener_history(spark, folder, listener, work_dir(spark, "stream-listeners"), name)
     return out.select(*VERSION_COLUMNS)
 
 

@@ -36,6 +36,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def stream_source(spark: SparkSession, table: str) -> tuple[str, str]:
+    """(folder, name pattern) to stream a stored table from.
+
+    A table is a folder of part files, or a single file, which a stream can only read as one
+    name in the folder around it.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(table)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(p).isDirectory():
+        return table, "*"
+    folder, _, name = table.rpartition("/")
+    return folder, name
+
+
 class BatchTable:
     """Append-only Parquet tables ("parts") fed one committed micro-batch at a time.
 

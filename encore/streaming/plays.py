@@ -4,9 +4,9 @@ Raw play files are read as a stream with the declared schema. Each micro-batch:
 
 1. classifies its rows; unloadable rows go to a quarantine table with their reason;
 2. reduces the loadable rows to one row per natural key (first ingestion time);
-3. anti-joins those keys with the keys already stored, reading back only the months
-   the batch touches (partition pruning on ``play_month``), so a re-delivered key is
-   never added twice however late it arrives;
+3. leaves out keys already stored with no later time, reading back only the months the
+   batch touches (partition pruning on ``play_month``), so a re-delivered key never counts
+   twice however late it arrives;
 4. appends the new keys as one committed batch.
 
 Per-month counts follow from the same new-key rows: each batch appends how many new
@@ -25,8 +25,8 @@ from encore.functions.dates import month_label
 from encore.operators.plays import PLAY_KEY, classify_plays
 from encore.session import work_dir
 from encore.sources.schemas import SOURCE_SCHEMAS
-from encore.sources.tables import read_table
-from encore.streaming.log import BatchTable
+from encore.sources.tables import read_table, table_path
+from encore.streaming.log import BatchTable, stream_source
 
 PLAYS_SCHEMA = T.StructType(
     [
@@ -44,29 +44,35 @@ MONTH_COUNT_SCHEMA = T.StructType(
 
 
 def read_play_stream(
-    spark: SparkSession, folder: str, name_glob: str = "*", files_per_batch: int = 1
+    spark: SparkSession, folder: str, name_glob: str = "*", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Raw play files arriving in ``folder`` (those matching ``name_glob``) as a stream."""
-    return (
-        spark.readStream.schema(SOURCE_SCHEMAS["play_history"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", name_glob)
-        .parquet(folder)
-    )
+    """Raw play files arriving in ``folder`` (those matching ``name_glob``) as a stream.
+
+    A batch takes all files that have arrived unless ``files_per_batch`` limits them.
+    """
+    reader = spark.readStream.schema(SOURCE_SCHEMAS["play_history"]).option("pathGlobFilter", name_glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _new_keys(batch: DataFrame, table: BatchTable) -> DataFrame:
-    """Keys of the batch (first ingestion time) that the table does not hold yet."""
+    """Keys of the batch that the table does not hold, or holds with a later ingestion time only.
+
+    ``known`` tells the second kind, which is stored as a further row: readers take the smallest
+    time of a key.
+    """
     keyed = (
         batch.groupBy(*PLAY_KEY)
         .agg(F.min("ingested_at").alias("first_ingested_at"))
         .withColumn("play_month", month_label("play_date"))
-        .persist()
     )
     # The months of one batch: at most one value per calendar month, a bounded list.
-    months = [r.play_month for r in keyed.select("play_month").distinct().collect()]
-    held = table.read("plays", F.col("play_month").isin(months)).select(*PLAY_KEY)
-    return keyed.join(held, PLAY_KEY, "left_anti")
+    months = [r.m for r in batch.select(month_label("play_date").alias("m")).distinct().collect()]
+    held = table.read("plays", F.col("play_month").isin(months)).groupBy(*PLAY_KEY)
+    held = held.agg(F.min("first_ingested_at").alias("held_at"))
+    joined = keyed.join(held, PLAY_KEY, "left").withColumn("known", F.col("held_at").isNotNull())
+    return joined.filter(~F.col("known") | (F.col("first_ingested_at") < F.col("held_at"))).drop("held_at")
 
 
 class PlayIngest:
@@ -96,7 +102,8 @@ class PlayIngest:
         classified.unpersist()
 
     def plays(self) -> DataFrame:
-        return self.table.read("plays")
+        rows = self.table.read("plays").groupBy(*PLAY_KEY, "play_month")
+        return rows.agg(F.min("first_ingested_at").alias("first_ingested_at"))
 
 
 class MonthlyCounts:
@@ -113,7 +120,7 @@ class MonthlyCounts:
         if batch_id in self.table.committed():
             return
         fresh = _new_keys(batch.filter(F.col("song_id").isNotNull()), self.table).persist()
-        added = fresh.groupBy(F.col("play_month").alias("month")).agg(F.count(F.lit(1)).alias("added"))
+        added = fresh.filter(~F.col("known")).groupBy(F.col("play_month").alias("month")).agg(F.count(F.lit(1)).alias("added"))
         # Keys and increments commit together: a replay after a crash redoes both or neither.
         self.table.append(batch_id, {"plays": fresh, "increments": added})
         fresh.unpersist()
@@ -157,9 +164,8 @@ def stream_monthly_plays(spark: SparkSession, folder: str, out_root: str, name_g
 def stream_ingest_plays_job(spark: SparkSession, root: str) -> DataFrame:
     listener = read_table(spark, root, "listener")
     song = read_table(spark, root, "song")
-    out = stream_ingest_plays(
-        spark, root, listener, song, work_dir(spark, "stream-plays"), name_glob="play_history.parquet"
-    )
+    folder, name = stream_source(spark, table_path(root, "play_history"))
+    out = stream_ingest_plays(spark, folder, listener, song, work_dir(spark, "stream-plays"), name)
     return out.select(*PLAY_KEY, "play_month", "first_ingested_at")
 
 
@@ -173,7 +179,8 @@ GROUP BY 1, 2, 3"""
 
 
 def stream_monthly_plays_job(spark: SparkSession, root: str) -> DataFrame:
-    counts = stream_monthly_plays(spark, root, work_dir(spark, "stream-months"), name_glob="play_history.parquet")
+    folder, name = stream_source(spark, table_path(root, "play_history"))
+    counts = stream_monthly_plays(spark, folder, work_dir(spark, "stream-months"), name)
     return counts.orderBy("month")
 
 

@@ -38,16 +38,6 @@ def test_top_songs_within_bound(spark):
     assert must <= {r.song_id for r in got}
 
 
-def test_top_songs_sampled_path_within_bound(spark):
-    raw = _plays(spark)
-    exact = distinct_plays(raw).groupBy("song_id").count().toPandas().set_index("song_id")["count"]
-    total = exact.sum()
-    got = approx_top_songs(raw, cap=4000).collect()
-    # Each task's sample overflows the small cap, so a sampled level is used.
-    top = max(got, key=lambda r: r.play_count_estimate)
-    assert abs(top.play_count_estimate - exact[top.song_id]) <= 0.01 * total
-
-
 def test_quantiles_within_one_percent_rank(spark):
     raw = _plays(spark)
     exact = distinct_plays(raw).toPandas()
@@ -66,22 +56,3 @@ def test_quantiles_within_one_percent_rank(spark):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
     assert set(got) == set(counts.index.get_level_values(0))
     assert isinstance(pd.__version__, str)
-
-
-def test_sampler_ships_without_the_package(tmp_path):
-    """The per-task sampler must load on a Python worker that cannot import this package."""
-    import subprocess
-    import sys
-
-    from pyspark import cloudpickle
-
-    from encore.plans.approximate import _adaptive_sample
-
-    payload = cloudpickle.dumps(_adaptive_sample(10))
-    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
-    code = "import pickle, sys; f = pickle.loads(sys.stdin.buffer.read()); print(callable(f))"
-    done = subprocess.run(
-        [sys.executable, "-c", code], input=payload, cwd=tmp_path, env=env, capture_output=True, timeout=120
-    )
-    assert done.returncode == 0, done.stderr.decode()
-    assert done.stdout.strip() == b"True"

@@ -123,18 +123,20 @@ def test_email_only_change_and_within_minute_changes(spark):
     assert [(r.listener_id, r.listener_name, r.change_count) for r in most] == [(2, "K2", 3), (1, "Lee", 2)]
 
 
-def test_rename_history_of_three_listeners(spark):
-    listeners = [(i, None, f"l{i}@x", D(2024, 1, 1)) for i in range(1, 9)]
-    feed = []
-    names = {3: ["A", "A", "A"], 5: ["A", "B", "B"], 7: ["A", "B", "C"]}
-    for rnd, day in enumerate([T(2025, 7, 2), T(2025, 7, 5), T(2025, 7, 5, 0, 0, 40)]):
-        for lid, seq in names.items():
-            feed.append((lid, seq[rnd], f"l{lid}@x", day))
-    src = make_sources(spark, **base_catalog() | {"listener": listeners}, listener_update=feed)
-    most = wm.dw_most_changed_listeners(history_warehouse(src)).collect()
-    assert [(r.listener_id, r.listener_name, r.change_count) for r in most] == [(7, "C", 4), (5, "B", 3), (3, "A", 2)]
-    incomplete = {r.listener_id for r in wm.dw_incomplete_listeners(history_warehouse(src)).collect()}
-    assert 7 not in incomplete and 3 not in incomplete and 1 in incomplete
+def test_profile_changes_over_a_year(spark):
+    listeners = [(11, "Uma", "uma@x", D(2024, 1, 1)), (12, "Vic", None, D(2024, 1, 1)), (13, "Wyn", "wyn@x", D(2024, 1, 1))]
+    feed = [
+        (11, "Uma", "uma@y", T(2024, 3, 1)),
+        (11, "Uma", "uma@z", T(2024, 9, 1)),
+        (12, "Vic", "vic@x", T(2024, 5, 1)),
+        (12, None, "vic@x", T(2024, 6, 1)),
+        (12, "Vera", "vic@x", T(2024, 7, 1)),
+        (13, "Wyn", "wyn@x", T(2024, 8, 1)),  # nothing changed
+    ]
+    dw = history_warehouse(make_sources(spark, **base_catalog() | {"listener": listeners}, listener_update=feed))
+    most = wm.dw_most_changed_listeners(dw).collect()
+    assert [(r.listener_id, r.listener_name, r.change_count) for r in most] == [(12, "Vera", 4), (11, "Uma", 3), (13, "Wyn", 1)]
+    assert wm.dw_incomplete_listeners(dw).count() == 0
 
 
 def test_artist_rename_cascades_without_changing_keys(spark):
