@@ -382,6 +382,44 @@ ETL_RERUN_NOOP_SQL = "SELECT * FROM (VALUES " + ", ".join(
 ) + ") t(table_name, rows_added, rows_removed, rows_changed)"
 
 
+# --- a second load after the source archived its older plays ------------------------
+
+ARCHIVE_CUTOFF = dt.datetime(2025, 1, 1)
+
+
+def load_after_archive(store: WarehouseStore, src: SourceTables, cutoff: dt.datetime, run_ts: dt.datetime) -> DataFrame:
+    """Load what had arrived before ``cutoff``, then a source that holds only the later plays.
+
+    The second load knows all profile changes. Returns the stored plays with the run (1 or 2) that
+    stored them and the listener version to which they are linked.
+    """
+    at = ts_literal(cutoff)
+    early = src.replace(
+        play_history=src.play_history.filter(F.col("ingested_at") < at),
+        listener_update=src.listener_update.filter(F.col("updated_at") < at),
+    )
+    late = src.replace(play_history=src.play_history.filter(F.col("ingested_at") >= at))
+    for part, loaded_at in ((early, cutoff), (late, run_ts)):
+        history = build_listener_history(part.listener, part.listener_update)
+        commit_load(store, part, loaded_at, listener_history=history)
+    dw = store.latest()
+    versions = dw.dim_listener.select("listener_key", F.col("from_dt").alias("version_from_dt"), "listener_name", "email")
+    return (
+        dw.fact_play_history.withColumn("load_run", F.when(F.col("updated_dt") == at, 1).otherwise(2))
+        .join(versions, "listener_key")
+        .join(dw.dim_song.select("song_key", F.col("source_song_id").alias("song_id")), "song_key")
+        .select(
+            F.col("source_listener_id").alias("listener_id"), "song_id", key_to_date("play_date_key").alias("play_date"),
+            "load_run", "version_from_dt", "listener_name", "email",
+        )
+    )
+
+
+def load_after_source_archive_job(spark: SparkSession, root: str) -> DataFrame:
+    store = WarehouseStore(spark, work_dir(spark, "warehouse"))
+    return load_after_archive(store, read_sources(spark, root), ARCHIVE_CUTOFF, DEFAULT_RUN_TS)
+
+
 # --- invariants ------------------------------------------------------------------
 
 def warehouse_invariants(dw: Warehouse | LoadedWarehouse, src: SourceTables) -> DataFrame:
