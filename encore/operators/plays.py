@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators.lookup import spread_join
+
 PLAY_KEY = ["listener_id", "song_id", "play_date"]
 
 
@@ -57,11 +59,9 @@ def classify_plays(play_history: DataFrame, listener: DataFrame, song: DataFrame
     The existence checks are left outer joins against the distinct parent keys, so the
     raw rows (repeats included) pass through unchanged.
     """
-    listeners = listener.select(F.col("listener_id").alias("_lid")).distinct().withColumn("_l_ok", F.lit(True))
-    songs = song.select(F.col("song_id").alias("_sid")).distinct().withColumn("_s_ok", F.lit(True))
-    joined = play_history.join(
-        listeners, play_history["listener_id"] == listeners["_lid"], "left"
-    ).join(songs, F.col("song_id") == songs["_sid"], "left")
+    listeners = listener.select("listener_id").distinct().withColumn("_l_ok", F.lit(True))
+    songs = song.select("song_id").distinct().withColumn("_s_ok", F.lit(True))
+    joined = spread_join(spread_join(play_history, "listener_id", listeners, "listener_id"), "song_id", songs, "song_id")
     reason = (
         F.when(F.col("song_id").isNull(), F.lit("null_song"))
         .when(F.col("_l_ok").isNull(), F.lit("unknown_listener"))
@@ -73,13 +73,3 @@ def classify_plays(play_history: DataFrame, listener: DataFrame, song: DataFrame
 def quarantine_invalid_plays(play_history: DataFrame, listener: DataFrame, song: DataFrame) -> DataFrame:
     """Raw play rows that cannot be loaded, each with its reason; repeats are kept."""
     return classify_plays(play_history, listener, song).filter(F.col("reason").isNotNull())
-
-
-def valid_plays(play_history: DataFrame, listener: DataFrame, song: DataFrame) -> DataFrame:
-    """Raw play rows whose song is known and whose listener and song exist."""
-    return (
-        play_history.filter(F.col("song_id").isNotNull())
-        .join(listener.select("listener_id"), "listener_id", "left_semi")
-        .join(song.select("song_id"), "song_id", "left_semi")
-        .select(*play_history.columns)
-    )

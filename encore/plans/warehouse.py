@@ -43,6 +43,7 @@ from encore.functions.dates import (
 )
 from encore.functions.text import UNKNOWN, or_unknown
 from encore.operators.keys import with_unknown_member
+from encore.operators.lookup import spread_join
 from encore.operators.plays import distinct_plays_by_listener_day
 from encore.operators.scd import scd1_merge, scd2_load
 from encore.operators.sequence import RANGE, number_rows
@@ -389,7 +390,7 @@ def fact_play_rows(plays: DataFrame, dim_listener: DataFrame, dim_song: DataFram
     songs = dim_song.filter(F.col("source_song_id") > 0).select(
         F.col("source_song_id").alias("song_id"), "song_key"
     )
-    linked = plays_with_versions(plays, dim_listener).join(songs, "song_id")
+    linked = spread_join(plays_with_versions(plays, dim_listener), "song_id", songs, "song_id", "inner")
     return linked.select(
         "listener_key",
         "song_key",
