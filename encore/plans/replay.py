@@ -19,8 +19,6 @@ as the same joins and ordered scans a single load uses:
 - the play and membership facts are loaded by the initial load (the play and
   membership tables do not change during the replay), so plays point to the listener
   version in force then.
-
-``fold_loads`` runs the literal loop and is meant for checking this on small data.
 """
 
 from __future__ import annotations
@@ -40,7 +38,6 @@ from encore.plans.history import (
     apply_catalog_changes,
     build_listener_history,
     known_updates,
-    listener_snapshot_at,
     renamed_sources,
 )
 from encore.plans.warehouse import (
@@ -225,27 +222,6 @@ def replay_source_snapshots(src: SourceTables, start: dt.datetime | None = None)
     )
 
 
-def source_state_at(src: SourceTables, at: dt.datetime) -> SourceTables:
-    """The source tables as they stood at ``at`` according to both feeds."""
-    renames = apply_catalog_changes(src, src.catalog_change.filter(F.col("changed_at") <= ts_literal(at)))
-    state = renamed_sources(src, renames)
-    return state.replace(listener=listener_snapshot_at(src.listener, src.listener_update, at))
-
-
-def fold_loads(src: SourceTables, times: list[dt.datetime], start: dt.datetime) -> Warehouse:
-    """The literal replay: an initial load at ``start``, then one load per time, in order.
-
-    Each step runs a full load and materializes it before the next. The number of loads
-    is the number of change times, so this is for checking the set-wise replay on
-    small inputs, not for production feeds.
-    """
-    dw = run_etl(src, None, start).materialized()
-    for t in sorted(times):
-        loaded = run_etl(source_state_at(src, t), dw, t)
-        dw = Warehouse(**{name: checkpointed(df) for name, df in loaded.as_dict().items()})
-    return dw
-
-
 def replay_source_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
     """Replay both feeds into a new warehouse folder; row counts of every table."""
     src = read_sources(spark, root)

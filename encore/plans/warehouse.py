@@ -50,7 +50,7 @@ from encore.operators.sequence import RANGE, number_rows
 from encore.plans.history import build_listener_history
 from encore.sources.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from encore.session import checkpointed
-from encore.sources.tables import SourceTables, Warehouse, empty_table
+from encore.sources.tables import SourceTables, Warehouse, append_rows, empty_table
 
 DEFAULT_RUN_TS = dt.datetime(2025, 7, 2)
 
@@ -569,7 +569,7 @@ class LoadedWarehouse:
     @property
     def fact_play_history(self) -> DataFrame:
         return self._get(
-            "fact_play_history", lambda: self.previous.fact_play_history.unionByName(self.new_plays)
+            "fact_play_history", lambda: append_rows(self.previous.fact_play_history, self.new_plays)
         )
 
     def as_dict(self) -> dict[str, DataFrame]:

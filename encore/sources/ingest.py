@@ -13,6 +13,7 @@ nothing, so it yields the same table, and each run's quarantine goes to its own
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
     The files' own schema is merged from their footers (a metadata pass); conflicting
     types across files fail there, and a declared column that is absent or typed
-    differently raises :class:`SchemaMismatch`.
+    differently raises :class:`SchemaMismatch`. So does a single file that lacks a column which
+    others have: its rows would read as nulls.
     """
     stored = spark.read.option("mergeSchema", "true").parquet(path).schema
     found = {f.name: f.dataType for f in stored.fields}
@@ -49,7 +51,18 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
             )
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-    return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
+    # Only a file without a single value in some column can lack that column; such files are rare,
+    # so their footers are read one by one, up to the first that does.
+    values = [F.count(name).alias(name) for name in schema.fieldNames()]
+    counts = rows.groupBy(F.col("_metadata.file_path").alias("_file")).agg(*values)
+    suspects = counts.filter(F.least(*schema.fieldNames()) == 0).select("_file")
+    for suspect in suspects.toLocalIterator():
+        file = unquote(suspect["_file"])
+        absent = set(schema.fieldNames()) - set(spark.read.parquet(file).columns)
+        if absent:
+            raise SchemaMismatch(f"{file}: missing column {', '.join(sorted(absent))}")
+    return rows
 
 
 def first_deliveries(valid: DataFrame) -> DataFrame:

@@ -101,10 +101,6 @@ class Warehouse:
         return {name: getattr(self, name) for name in WAREHOUSE_TABLES}
 
 
-def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(**{name: read_table(spark, root, name) for name in WAREHOUSE_TABLES})
-
-
 def write_tables(
     tables: Mapping[str, DataFrame],
     root: str,

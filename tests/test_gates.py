@@ -10,15 +10,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from encore.plans.validation import ValidationFailed, validate_sources
+from encore.plans.validation import ValidationFailed, commit_checked_load, validate_sources
 from encore.sources.ingest import SchemaMismatch, ingest_play_history, read_declared
 from encore.sources.schemas import SOURCE_SCHEMAS
+from encore.sources.store import WarehouseStore
 from encore.sources.tables import init_tables, read_table
 from tests.builders import D, T, base_catalog, make_sources
 
 
-def _raw(folder, arrays, names):
-    pq.write_table(pa.Table.from_arrays(arrays, names=names), os.path.join(folder, "part.parquet"))
+def _raw(folder, arrays, names, file="part.parquet"):
+    pq.write_table(pa.Table.from_arrays(arrays, names=names), os.path.join(folder, file))
 
 
 def test_missing_or_mistyped_columns_fail(spark):
@@ -36,6 +37,19 @@ def test_missing_or_mistyped_columns_fail(spark):
         read_declared(spark, mistyped, SOURCE_SCHEMAS["play_history"])
 
 
+def test_one_file_without_a_column_fails(spark):
+    folder = tempfile.mkdtemp(prefix="raw files-")
+    names = ["listener_id", "song_id", "play_date", "ingested_at"]
+    days, times = pa.array([D(2025, 1, 1)]), pa.array([T(2025, 1, 1)], pa.timestamp("us"))
+    _raw(folder, [pa.array([1]), pa.array([2]), days, times], names, "a.parquet")
+    # Nothing but nulls is no fault as long as the column is there.
+    _raw(folder, [pa.array([1]), pa.array([None], pa.int64()), days, times], names, "b.parquet")
+    assert read_declared(spark, folder, SOURCE_SCHEMAS["play_history"]).count() == 2
+    _raw(folder, [pa.array([1]), days, times], ["listener_id", "play_date", "ingested_at"], "c.parquet")
+    with pytest.raises(SchemaMismatch, match="c.parquet: missing column song_id"):
+        read_declared(spark, folder, SOURCE_SCHEMAS["play_history"])
+
+
 def test_ingest_twice_yields_the_same_table(spark):
     src = make_sources(spark, **base_catalog(), song=[(1, "a", 1, 1)])
     raw = tempfile.mkdtemp(prefix="raw-")
@@ -79,6 +93,17 @@ def test_clean_tables_pass_the_gate(spark):
     assert all(r.ok for r in report.collect())
 
 
+def test_only_clean_tables_are_loaded(spark):
+    store = WarehouseStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    clean = make_sources(spark, **base_catalog(), song=[(1, "a", 1, 1)], play_history=[(1, 1, D(2025, 1, 1))])
+    commit_checked_load(store, clean, T(2025, 7, 2), tempfile.mkdtemp(prefix="val-"))
+    assert store.latest().fact_play_history.count() == 1
+    broken = make_sources(spark, **base_catalog(), song=[(1, "a", 1, 1), (2, "b", 7, 1)])
+    with pytest.raises(ValidationFailed):
+        commit_checked_load(store, broken, T(2025, 7, 3), tempfile.mkdtemp(prefix="val-"))
+    assert len(store.committed_runs()) == 1
+
+
 def test_init_tables_creates_empty_typed_tables(spark):
     root = tempfile.mkdtemp(prefix="init-") + "/fresh"
     init_tables(spark, root, ["song", "dim_song"])

@@ -8,8 +8,11 @@ import pytest
 
 from encore.plans import source_metrics as sm
 from encore.plans import warehouse_metrics as wm
+from encore.plans.load_reports import commit_load
 from encore.plans.warehouse import history_warehouse
+from encore.sources.store import WarehouseStore
 from encore.sources.tables import read_sources
+from tests.builders import D, T, base_catalog, make_sources
 from tests.conftest import data_dir
 
 
@@ -34,6 +37,26 @@ def test_date_bound_reaches_the_scan(src):
     assert "PushedFilters: [IsNotNull(play_date), GreaterThanOrEqual(play_date,2025-05-01), LessThan(play_date,2025-07-01)" in plan
 
 
+@pytest.mark.parametrize(
+    "name,day",
+    [("top_songs_last_month", "2025-06-01"), ("top_genres_last_quarter", "2025-04-01"), ("lapsed_genres", "2024-12-01"), ("top_risers", "2025-05-01")],
+)
+def test_warehouse_reports_read_their_window_only(spark, name, day):
+    plan = _plan(getattr(wm, f"dw_{name}_job")(spark, os.path.join(data_dir(), "sf0.001")))
+    scans = [x for x in plan.splitlines() if "FileScan" in x and "play_history.parquet" in x]
+    assert scans and all(f"GreaterThanOrEqual(play_date,{day})" in x for x in scans)
+
+
+def test_stored_plays_are_read_by_month(spark, tmp_path):
+    store = WarehouseStore(spark, str(tmp_path / "wh"))
+    rows = make_sources(spark, **base_catalog(), song=[(1, "a", 1, 1)], play_history=[(1, 1, D(2025, m, 2)) for m in range(1, 7)])
+    commit_load(store, rows, T(2025, 7, 2))
+    top = wm.dw_top_songs_last_month(store.latest())
+    scan = next(x for x in _plan(top).splitlines() if "FileScan" in x and "load_id" in x)
+    assert "play_month" in scan.partition("PartitionFilters:")[2].partition("PushedFilters:")[0]
+    assert [r["play_count"] for r in top.collect()] == [1]
+
+
 def test_warehouse_plans(src):
     dw = history_warehouse(src)
     for name in ("dw_top_fans", "dw_top_risers", "dw_monthly_plays", "dw_play_to_playlist_ratio"):

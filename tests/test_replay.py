@@ -2,11 +2,39 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from encore.functions.dates import ts_literal
+from encore.plans.history import apply_catalog_changes, listener_snapshot_at, renamed_sources
 from encore.plans.load_reports import play_fact_as_ids, playlist_fact_as_ids
-from encore.plans.replay import change_times, fold_loads, initial_load_time, replay_source_snapshots
+from encore.plans.replay import change_times, initial_load_time, replay_source_snapshots
+from encore.plans.warehouse import run_etl
+from encore.session import checkpointed
+from encore.sources.tables import SourceTables, Warehouse
 from tests.builders import D, T, make_sources
 
 
+def source_state_at(src: SourceTables, at: dt.datetime) -> SourceTables:
+    """The source tables as they stood at ``at`` according to both feeds."""
+    renames = apply_catalog_changes(src, src.catalog_change.filter(F.col("changed_at") <= ts_literal(at)))
+    state = renamed_sources(src, renames)
+    return state.replace(listener=listener_snapshot_at(src.listener, src.listener_update, at))
+
+
+def fold_loads(src: SourceTables, times: list[dt.datetime], start: dt.datetime) -> Warehouse:
+    """The literal replay: an initial load at ``start``, then one load per time, in order.
+
+    Each step runs a full load and materializes it before the next.
+    """
+    dw = run_etl(src, None, start).materialized()
+    for t in sorted(times):
+        loaded = run_etl(source_state_at(src, t), dw, t)
+        dw = Warehouse(**{name: checkpointed(df) for name, df in loaded.as_dict().items()})
+    return dw
+
+
 def _src(spark):
     return make_sources(
         spark,
