@@ -33,7 +33,11 @@ MAX_SHAPE = 2.5
 SMOOTHNESS = 1.5
 
 #: Elements whose whole content is never text of the page.
-DROPPED = "script|style|noscript|template|title|textarea|select|button|svg|math|iframe|object|canvas|audio|video"
+DROPPED = frozenset(
+    "script style noscript template title textarea select button svg iframe object canvas audio video".split()
+)
+#: Those whose content is code, so that without an end tag the rest of the page is code too.
+CODE = frozenset(("script", "style"))
 #: Elements that end the block before them; others are part of the text around them.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer "
@@ -53,10 +57,11 @@ BOILERPLATE_NAMES = frozenset(
 )
 
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({DROPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-z][^\s/>]*)((?>(?:[^>"']+|"[^"]*"|'[^']*')*))>|</?[a-z][^>]*>""",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+    r"""|<(/?)([a-z][^\s/>]*)((?>(?:[^>"']+|"[^"]*"|'[^']*')*))>|<(/?)([a-z][^\s/>]*)([^>]*)>""",
     re.S | re.I,
 )
+END_TAGS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in DROPPED}
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 CONCEALED = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -103,6 +108,7 @@ def read_blocks(html: str) -> list[Block]:
     parts: list[str] = []
     linked = start = 0
     in_link = False
+    unended: set[str] = set()
 
     def end_block() -> None:
         nonlocal parts, linked
@@ -110,23 +116,33 @@ def read_blocks(html: str) -> list[Block]:
             blocks.append(Block(text, linked, at))
         parts, linked = [], 0
 
-    for m in MARKUP.finditer(html):
+    while m := MARKUP.search(html, start):
         if m.start() > start:
             parts.append(html[start : m.start()])
             linked += in_link * (m.start() - start)
         start = m.end()
-        name = (m[3] or "").lower()
-        if name == "a":
-            in_link = not m[2]
+        closing, name, attributes = m.group(1, 2, 3) if m[2] else m.group(4, 5, 6)
+        name = (name or "").lower()
+        if name in DROPPED:
+            if closing or name in unended or name == "svg" and attributes.endswith("/"):
+                continue
+            if end := END_TAGS[name].search(html, start):
+                start = end.end()
+            elif name in CODE:
+                start = len(html)
+            else:  # only the tag itself goes, and no later one is looked up again
+                unended.add(name)
+        elif name == "a":
+            in_link = not closing
         elif name == "br":
             parts.append(" ")
         elif name in BLOCKS:
             end_block()
-            if not m[2]:
+            if not closing:
                 if at.name == name and name in SELF_ENDING or at.name == "p":
                     at = at.parent
                 if name != "hr":
-                    at = Element(name, at, at.depth + 1, _evidence(name, m[4] or "", at))
+                    at = Element(name, at, at.depth + 1, _evidence(name, attributes, at))
             else:
                 outer = at
                 while outer.parent and outer.name != name:

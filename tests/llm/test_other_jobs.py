@@ -93,6 +93,23 @@ def test_main_text_of_pages(spark):
     assert html_extraction.extract(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "tag, shown",
+    [
+        ("<svg class=icon viewBox='0 0 9 9'/>", ""),
+        ("<svg><text>x</text></svg>", ""),
+        ("<svg-icon name=a></svg-icon>", ""),
+        ("<video-js id=v></video-js>", ""),
+        ("<video src=v>", ""),
+        ("<button title='a > b'>Press</button >", ""),
+        ("<math><mi>x</mi><mo>=</mo><mn>1</mn></math>", "x=1"),
+    ],
+)
+def test_text_after_a_tag_stays(tag, shown):
+    blocks = html_extraction.read_blocks(f"<p>Before {tag} after.</p><p>The next one.</p><script>var a = 1")
+    assert [b.text for b in blocks] == [" ".join(f"Before {shown} after.".split()), "The next one."]
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(3, "u3", "same é"), (1, "u1", "same é"), (2, None, "other"), (5, "u5", None), (4, "u4", ""), (1, "u1", "same é"), (None, "u", "other")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("digest", F.lit("clash"))
