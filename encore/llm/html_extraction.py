@@ -55,6 +55,17 @@ BOILERPLATE_NAMES = frozenset(
     "breadcrumbs pagination pager comment comments reply replies disqus respond login signup search form widget "
     "copyright legal disclaimer toolbar skip hidden".split()
 )
+#: Those that stand on boilerplate made of whole sentences too, which a text's shape cannot tell.
+FIRM_NAMES = frozenset(
+    "nav aside complementary footer contentinfo cookie cookies consent notice notices newsletter copyright legal "
+    "disclaimer comment comments reply replies disqus respond".split()
+)
+#: What readers write; it may be longer than the page's own text.
+READERS_NAMES = frozenset("comment comments reply replies disqus respond".split())
+#: First words of classes that name a subject or a way to lay out, not the part of the page.
+OTHER_SUBJECTS = frozenset("category tag topic overflow".split())
+#: Text of at least this many characters outside links counts as prose.
+PROSE_CHARS = 30
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
@@ -62,8 +73,8 @@ MARKUP = re.compile(
     re.S | re.I,
 )
 END_TAGS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in DROPPED}
-NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-CONCEALED = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -72,7 +83,11 @@ class Element:
     name: str
     parent: Element | None
     depth: int
-    evidence: float
+    names: frozenset[str] = frozenset()
+    evidence: float = 0.0
+    #: Characters of prose inside, and those of them in article or main elements.
+    prose: int = 0
+    story: int = 0
 
 
 @dataclass
@@ -82,28 +97,69 @@ class Block:
     element: Element
 
 
-def _evidence(name: str, attributes: str, parent: Element) -> float:
-    """Log-odds of content by the element's names; what is outer boilerplate stays so."""
+def _names(name: str, attributes: str) -> frozenset[str]:
+    """The element's name and the words of its role, class and id that say what it holds."""
     words = {name}
-    if attributes and name not in ("html", "body"):
-        for m in NAMING.finditer(attributes):
-            found = [w.lower() for w in NAME_WORD.findall(m[1] or m[2] or m[3] or "")]
-            words.update(w for before, w in zip(["", *found], found) if before not in ("with", "has", "no", "without"))
-        if CONCEALED.search(attributes):
+    for m in ATTRIBUTE.finditer(attributes) if name not in ("html", "body") else ():
+        key, value = m[1].lower(), m[2] or m[3] or m[4] or ""
+        if key in ("class", "id", "role"):
+            for part in value.split():
+                found = [w.lower() for w in NAME_WORD.findall(part)]
+                if found and found[0] not in OTHER_SUBJECTS:
+                    pairs = zip(["", *found], found)
+                    words.update(w for before, w in pairs if before not in ("with", "has", "no", "without") and w != "hidden")
+                if part.lower() == "hidden":
+                    words.add("hidden")
+        elif key == "hidden" and value.lower() != "false" or key == "aria-hidden" and value.lower() == "true":
+            words.add("hidden")
+        elif key == "style" and CONCEALED.search(value):
             words.add("hidden")
-    if name == "body":
-        return parent.evidence
-    inside = parent.evidence > 0 and name == "header"  # an article's own header holds its title
-    if words & BOILERPLATE_NAMES - ({"header"} if inside else set()):
-        return max(-12.0, min(parent.evidence, 0.0) - 8.0)
-    if words & CONTENT_NAMES and parent.evidence >= 0:
-        return 4.0
-    return parent.evidence
+    return frozenset(words)
+
+
+def _weigh(elements: list[Element], blocks: list[Block]) -> None:
+    """Set every element's log-odds of content by its names and those around it.
+
+    A boilerplate name counts for nothing on an element that holds most of the page's own text:
+    it is a wrapper, named for its layout or for something else inside. Where article and main
+    elements hold a good part of the prose, theirs is the page's own text; otherwise all prose
+    is, but then names of boilerplate that is prose itself stay in force.
+    """
+    readers, story = {id(elements[0]): False}, {id(elements[0]): False}
+    for e in elements[1:]:  # outer elements come first
+        readers[id(e)] = readers[id(e.parent)] or bool(e.names & READERS_NAMES)
+        story[id(e)] = story[id(e.parent)] or e.name in ("article", "main")
+    for b in blocks:
+        size = len(b.text) - b.linked
+        if size >= PROSE_CHARS and not readers[id(b.element)]:
+            b.element.prose += size
+            b.element.story += size * story[id(b.element)]
+    for e in reversed(elements[1:]):
+        e.parent.prose += e.prose
+        e.parent.story += e.story
+    page = elements[0]
+    told = 3 * page.story >= page.prose > 0
+    for e in elements[1:]:
+        outer = e.parent.evidence
+        listed = e.names & BOILERPLATE_NAMES
+        if outer > 0 and e.name == "header":  # an article's own header holds its title
+            listed -= {"header"}
+        if told:
+            wrapper = 3 * e.story > 2 * page.story
+        else:
+            wrapper = 3 * e.prose > 2 * page.prose and not listed & FIRM_NAMES
+        if e.name == "body":
+            e.evidence = outer
+        elif listed and not wrapper:
+            e.evidence = max(-12.0, min(outer, 0.0) - 8.0)
+        else:
+            e.evidence = 4.0 if e.names & CONTENT_NAMES and outer >= 0 else outer
 
 
 def read_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, with decoded references and single spaces."""
-    at = Element("", None, 0, 0.0)
+    at = Element("", None, 0)
+    elements = [at]
     blocks: list[Block] = []
     parts: list[str] = []
     linked = start = 0
@@ -142,7 +198,8 @@ def read_blocks(html: str) -> list[Block]:
                 if at.name == name and name in SELF_ENDING or at.name == "p":
                     at = at.parent
                 if name != "hr":
-                    at = Element(name, at, at.depth + 1, _evidence(name, attributes, at))
+                    at = Element(name, at, at.depth + 1, _names(name, attributes))
+                    elements.append(at)
             else:
                 outer = at
                 while outer.parent and outer.name != name:
@@ -151,6 +208,7 @@ def read_blocks(html: str) -> list[Block]:
                     at = outer.parent
     parts.append(html[start:])
     end_block()
+    _weigh(elements, blocks)
     return blocks
 
 
@@ -296,7 +354,7 @@ def fit_classifier(pages: DataFrame, html_col: str = "html", max_pages: int = MA
 
     found = some.select(html_col).mapInArrow(rows, "shape array<double>, content boolean").toArrow()
     shapes = found["shape"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    size = len(text_shape(Block("x", 0, Element("", None, 0, 0.0))))
+    size = len(text_shape(Block("x", 0, Element("", None, 0))))
     return fit_shapes(shapes.reshape(-1, size), np.array(found["content"].to_pylist(), float))
 
 

@@ -110,6 +110,30 @@ def test_text_after_a_tag_stays(tag, shown):
     assert [b.text for b in blocks] == [" ".join(f"Before {shown} after.".split()), "The next one."]
 
 
+@pytest.mark.parametrize(
+    "start, end",
+    [
+        ("<form id=page action='/'>", "</form>"),
+        ("<div class='overflow-hidden'>", "</div>"),
+        ("<div style='overflow:hidden'>", "</div>"),
+        ("<div class='sidebar-right'>", "</div>"),
+        ("<article class='post category-social'>", "</article>"),
+        ("<aside><main>", "</main></aside>"),
+        ("<div class='social'><article>", "</article></div>"),
+    ],
+)
+def test_text_in_a_wrapper_with_a_listed_name_stays(start, end):
+    story = ["A first paragraph, long enough to be read as prose.", "A second one follows it, and it is just as long."]
+    reply = "A reader replies at length, in sentences, and with more words than the story itself has. " * 3
+    page = (
+        f"<body><nav><a href=x>Home</a></nav>{start}<p>{story[0]}</p><div class=sidebar><p>Some more about the people here.</p></div>"
+        f"<p>{story[1]}</p><div id=comments><p>{reply}</p></div><div hidden><p>Not shown to anyone who reads it.</p></div>{end}"
+        "<footer><p>All rights reserved by the owner of this page.</p></footer></body>"
+    )
+    weights = np.array([-1.0, 0.5, -3, 1, 1, 1, -1])
+    assert html_extraction.main_text(page, weights).split("\n") == story
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(3, "u3", "same é"), (1, "u1", "same é"), (2, None, "other"), (5, "u5", None), (4, "u4", ""), (1, "u1", "same é"), (None, "u", "other")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("digest", F.lit("clash"))
