@@ -30,7 +30,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near-duplicates."""
+    """One row, the one with the smallest id, of each group of near-duplicates."""
     return simhash_dedup.keep_first(docs)
 
 

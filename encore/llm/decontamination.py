@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.rows import keyed, matched
+
 EDIT_SHARE = 0.08
 #: Items of fewer characters say too little to be told from ordinary phrases.
 MIN_CHARS = 24
@@ -159,7 +161,7 @@ def _search(sent, edit_share: float):
     return rows
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows with a null id stay."""
-    found = find_items(docs, benchmark, id_col, **options).select(id_col).distinct()
-    return docs.join(found, id_col, "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item, whatever their ids."""
+    found = find_items(keyed(docs, id_col, text_col), benchmark, "row", "text", **options).select("row").distinct()
+    return matched(docs, found, id_col, text_col, "left_anti")

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.rows import keyed, matched
 from encore.llm.tables import written
 
 #: Byte classes whose shares of a text are statistics.
@@ -245,7 +246,17 @@ def score_documents(
     return quality_scores(stats, fit_quality_model(stats, known)).withColumnRenamed("id", id_col)
 
 
-def keep_accepted(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that score below ``accept``; rows with a null id stay."""
-    rejected = score_documents(docs, labels, id_col, **options).where(F.col("score") < accept).select(id_col).distinct()
-    return docs.join(rejected, id_col, "left_anti")
+def keep_accepted(
+    docs: DataFrame,
+    labels: DataFrame,
+    accept: float = ACCEPT,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+) -> DataFrame:
+    """``docs`` without the rows whose text scores below ``accept``, whatever their ids."""
+    stats = written(document_statistics(keyed(docs, id_col, text_col), "row"), "document-statistics")
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    model = fit_quality_model(stats.select("id.id", "stats"), known)
+    rejected = quality_scores(stats, model).where(F.col("score") < accept).select(F.col("id").alias("row")).distinct()
+    return matched(docs, rejected, id_col, text_col, "left_anti")

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
+from encore.llm.rows import keyed, matched
 from encore.llm.tables import written
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -186,13 +187,16 @@ def near_duplicates(
     )
 
 
-def keep_first(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents of a near-duplicate group except the one with the smallest id.
+def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with exactly one row of each near-duplicate group, the one with the smallest id.
 
-    Options as for :func:`near_duplicates`. Rows that repeat the kept id all stay, and rows
-    with a null id stay, as nothing tells them apart.
+    Options as for :func:`near_duplicates`. Rows with a null id come after all others, and of
+    rows that repeat both id and text any one stays.
     """
-    id_col = options.get("id_col", "doc_id")
-    found = near_duplicates(docs, **options)
-    later = found.where(F.col("component_id") < F.col(id_col)).select(id_col).distinct()
-    return docs.join(later, id_col, "left_anti")
+    found = written(near_duplicates(keyed(docs, id_col, text_col), "row", "text", **options), "groups")
+    repeated = found.where(F.col("component_id") == F.col("row")).groupBy("row").count().where("count > 1").select("row")
+    repeated = written(repeated, "repeated-rows")
+    gone = found.where(F.col("component_id") < F.col("row")).select("row").distinct().union(repeated)
+    single = matched(docs, gone, id_col, text_col, "left_anti")
+    several = matched(docs, repeated, id_col, text_col, "left_semi").withColumn("_text_hash", F.xxhash64(text_col))
+    return single.union(several.dropDuplicates([id_col, "_text_hash"]).drop("_text_hash"))

@@ -59,11 +59,29 @@ def test_near_duplicates_with_odd_rows(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {5: 3, 3: 3, 9: 9, 4: 2, 2: 2, 8: 2, 7: 7}
     assert {r["fingerprint"] for r in found if r["doc_id"] in (2, 4, 8)} == {"0" * 16}
     kept = simhash_dedup.keep_first(docs)
-    assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 7, 7, 9]
+    assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 7, 9]
     assert kept.columns == docs.columns
     assert simhash_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_are_judged_one_by_one_whatever_their_ids(spark):
+    text, other, item = words(1, 400), words(2, 400), words(3, 20)
+    rows = [(None, text), (4, text), (4, text), (None, other), (None, other), (4, words(4, 400)), (None, words(5, 400))]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = [tuple(r) for r in simhash_dedup.keep_first(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[1], rows[3], rows[5], rows[6]], key=str)
+    leaks = [(None, f"a {item} b"), (4, f"c {item} d")]
+    bench = spark.createDataFrame([(1, item)], "item_id int, text string")
+    clean = decontamination.drop_contaminated(spark.createDataFrame(rows + leaks, SCHEMA), bench)
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(rows, key=str)
+    junk = lambda i: " ".join(w + "$$$" for w in words(i, 60).split())
+    marked = spark.createDataFrame([(i, words(i, 60) if i % 2 else junk(i)) for i in range(10, 400)], SCHEMA)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10, 400)], "doc_id long, quality int")
+    odd = [(None, junk(1)), (None, words(6, 60)), (11, junk(2))]
+    good = quality.keep_accepted(marked.union(spark.createDataFrame(odd, SCHEMA)), labels).collect()
+    assert {tuple(r) for r in good} & {*odd} == {odd[1]} and 11 in {r["doc_id"] for r in good}
+
+
 def test_line_runs_match_a_search_of_all_runs(spark):
     rng = random.Random(3)
     lines = [words(i, rng.choice([1, 3, 8, 20])) for i in range(12)]
