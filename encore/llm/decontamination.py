@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from encore.llm.rows import keyed, matched
 
 EDIT_SHARE = 0.08
-#: Items of fewer characters say too little to be told from ordinary phrases.
+#: Items of fewer characters say too little for edits: they count only unchanged and as whole words.
 MIN_CHARS = 24
 #: Characters of benchmark items that are sent to the tasks at once.
 BLOCK_CHARS = 8_000_000
@@ -82,14 +82,21 @@ def find_item(item: str, text: str, low: int, high: int, edits: int) -> tuple[in
     return low + end - closest_end(item[::-1], back, anchored=True)[1], low + end, found
 
 
+def within_word(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` begins or ends inside a word; scripts without spaces have no such places."""
+    letter = lambda c: c.isalnum() and c < "\u2e80"
+    return any(0 < i < len(text) and letter(text[i - 1]) and letter(text[i]) for i in (start, end))
+
+
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, block_chars: int) -> Iterator[list[tuple]]:
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
-    items = items.where(F.length("text") >= MIN_CHARS)
+    items = items.where(F.col("text").rlike(r"[^\s\u00a0]"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n = -(-total // block_chars)
     for k in range(n):
         turn = F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k
-        if block := [(r["item"], plain(r["text"])) for r in items.where(turn).collect()]:
+        block = [(r["item"], plain(r["text"])) for r in items.where(turn).collect()]
+        if block := [(item, text if len(text) >= MIN_CHARS else text.strip()) for item, text in block]:
             yield block
 
 
@@ -106,9 +113,9 @@ def find_items(
     """(id_col, item_col, start, end, edits) for every place where a document holds an item.
 
     ``start`` and ``end`` count characters of the document. Letter case and the kind of white
-    space do not matter. Null and empty documents hold nothing; null items and those of fewer
-    than MIN_CHARS characters are not looked for. Repeated rows on either side give repeated
-    results.
+    space do not matter. Null and empty documents hold nothing; null and blank items are
+    not looked for, and those of fewer than MIN_CHARS characters only unchanged and as whole
+    words. Repeated rows on either side give repeated results.
     """
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, item string, start long, end long, edits int"
     given = docs.select(F.col(id_col), F.col(text_col))
@@ -127,7 +134,7 @@ def _search(sent, edit_share: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
 
-        items = [(item, text, int(len(text) * edit_share)) for item, text in sent.value]
+        items = [(item, text, int(len(text) * edit_share) if len(text) >= MIN_CHARS else 0) for item, text in sent.value]
         where: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text, edits) in enumerate(items):
             for start, piece in pieces(text, edits):
@@ -147,6 +154,8 @@ def _search(sent, edit_share: float):
                     _, item, edits = items[k]
                     if k == last and start + len(item) - edits <= done:
                         continue  # within the place found before
+                    if len(item) < MIN_CHARS and within_word(low, start, start + len(item)):
+                        continue
                     place = find_item(item, low, max(0, start - edits), start + len(item) + edits, edits)
                     if place and (k != last or place[0] >= done):
                         last, done = k, place[1]

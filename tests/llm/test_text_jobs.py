@@ -150,6 +150,13 @@ def test_benchmark_items_with_changes_are_found(spark, block_chars):
     assert decontamination.find_items(docs, bench.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "Q: Who was\nAda? A: x"), (2, "who was adam"), (3, "who wasn ada?"), (4, "天空为什么是蓝色的")], SCHEMA)
+    bench = spark.createDataFrame([(1, " who was Ada"), (2, "为什么是蓝色"), (3, " \n")], "item_id int, text string")
+    found = decontamination.find_items(docs, bench).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 3, 14, 0), (4, 2, 2, 8, 0)]
+
+
 def test_quality_scores_on_held_out_documents(spark):
     rng = random.Random(6)
     good = lambda i: ". ".join(words(i * 50 + k, 9).capitalize() for k in range(rng.randint(2, 20))) + "."
