@@ -1,7 +1,9 @@
 """Credentials left in documents, told from look-alikes by a random forest.
 
-A candidate is a run of 16 or more letters, digits and ``_ + / -`` with a digit in it. Most are
-harmless: checksums, record numbers, file paths, words joined by hyphens. A random forest, fitted
+A candidate is a run of 16 or more letters, digits and ``_ + / -`` with a digit in it, or any
+value, however short and of whatever characters, that is assigned to a name such as ``password``
+or stands in quotes after it. Most are harmless: checksums, record numbers, file paths, words
+joined by hyphens, placeholders. A random forest, fitted
 on labelled findings, removes those. It looks at a candidate's length, at how often its
 characters change between lower case, upper case, digits and others, at how much of it is made of
 words that the documents themselves use, at signs of a path or address around it, and at the
@@ -21,6 +23,17 @@ from pyspark.sql import functions as F
 from encore.llm.tables import written
 
 CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}"
+#: A name that holds a credential word, and what stands between it and its value.
+NAMED = (
+    r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{0,40}?"
+    r"(?i:passw(?:or)?d|passwd|passphrase|pwd|secret|token|credential|(?:api|access|private|auth)[_-]?key)"
+    r"(?:s|[_-][A-Za-z0-9_-]{1,40}|[A-Z0-9][A-Za-z0-9_]{0,40})?+[\"'`\]]{0,2}"
+)
+ASSIGNED = r"\s{0,3}(?:=>|:=|={1,3}|:)\s{0,3}"
+QUOTE = r"""(?:"(?=[^"\n]++")|'(?=[^'\n]++'))"""
+#: A value in quotes is taken whole; one without them ends at white space or a separator.
+VALUE = r"""(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|[^\s"'`,;&<>]*[^\s"'`,;&<>.:)\]}]"""
+NAMED_VALUE = rf"({NAMED}(?:(?:{ASSIGNED}|\s{{1,3}}){QUOTE}|{ASSIGNED}))({VALUE})"
 #: Characters of text kept before and after a candidate.
 AROUND = 60
 #: A word belongs to the dictionary when this many documents use it.
@@ -40,7 +53,7 @@ OPEN, CLOSE = "\ue000", "\ue001"
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, text_hash, start, candidate, before, after) for every candidate in the whole texts."""
     text = F.translate(F.col(text_col), OPEN + CLOSE, "??")
-    marked = F.regexp_replace(text, f"({CANDIDATE})", f"{OPEN}$1{CLOSE}")
+    marked = F.regexp_replace(text, f"{NAMED_VALUE}|({CANDIDATE})", f"$1{OPEN}$2$3{CLOSE}")
     given = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.split(marked, OPEN).alias("parts"))
     # Each part but the first is a candidate with the text that follows it.
     pairs = F.arrays_zip(F.col("parts").alias("part"), F.concat(F.array(F.lit("")), F.col("parts")).alias("previous"))

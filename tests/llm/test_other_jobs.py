@@ -234,3 +234,18 @@ def test_secrets_and_false_alarms(spark):
     assert sorted((str(r["doc_id"]), r["candidate"]) for r in got) == sorted([("1", value(500)), ("1", value(502)), ("None", value(503))])
     assert all(text[r["start"] : r["start"] + r["length"]] == r["candidate"] for r in got if r["doc_id"] == 1)
     assert secret_scan.scan(docs.limit(0), findings).count() == 0
+
+
+def test_values_after_a_credential_word_are_candidates(spark):
+    # All passwords and keys here are made up.
+    texts = {
+        'password = "Tr0ub4dor3"': "Tr0ub4dor3",
+        "DB_PASSWORD: 'p@ss w!rd#.'": "p@ss w!rd#.",
+        "my_long_secret_token_12=ab!c, next": "ab!c",
+        '{"apiKey": "QwErTyUiOpAsDfGhJkLz"}': "QwErTyUiOpAsDfGhJkLz",
+        'the passphrase "x.y"': "x.y",
+        "pwd=hunter2.": "hunter2",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    got = {r["id"]: (r["start"], r["candidate"]) for r in secret_scan.candidates(docs).collect()}
+    assert got == {i: (text.index(value), value) for i, (text, value) in enumerate(texts.items())}
