@@ -6,6 +6,8 @@ returns one row per document, page or vector, or per finding.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,11 @@ from encore.llm import (
     quality,
     sharding,
     simhash_dedup,
+    token_counts,
     warc_archive,
 )
 from encore.llm.tables import read_table
+from encore.session import work_dir
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +95,19 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The links of every embedding vector and the group of near-equal vectors that it belongs to."""
     return embedding_dedup.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+#: The tokenizer whose tokens are counted, a file in the folder that TOKENIZER_DIR names.
+COUNTED_WITH = "piece_bpe_32k.model"
+#: Tokens that fit into the model's context.
+CONTEXT_TOKENS = 4096
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it is too long for the model's context.
+
+    The cache of counts begins empty, so the result never rests on an earlier run.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], COUNTED_WITH)
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer, work_dir(spark, "token-counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
