@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.functions.dates import OPEN_END, key_to_date, minus_minute, months_before, ts_literal
+from encore.functions.dates import OPEN_END, key_to_date, midnight, minus_minute, months_before, ts_literal
 from encore.operators.changes import delete_matching
 from encore.operators.plays import distinct_plays
 from encore.operators.sequence import neighbour
@@ -465,8 +465,14 @@ def warehouse_invariants(dw: Warehouse | LoadedWarehouse, src: SourceTables) ->
             F.lit(True).alias("_f"),
         )
     )
+    # Stated as a plain range join, not by the load's own lookup, which this is to check.
+    versions = real.select(F.col("source_listener_id").alias("_listener"), "from_dt", "to_dt")
+    at = midnight("play_date")
+    holds = (F.col("listener_id") == F.col("_listener")) & (F.col("from_dt") <= at) & (at <= F.col("to_dt"))
+    source_plays = distinct_plays(src.play_history)
+    held_days = source_plays.select("listener_id", "play_date").distinct().join(versions, holds, "left_semi")
     loadable = (
-        plays_with_versions(distinct_plays(src.play_history), dw.dim_listener)
+        source_plays.join(held_days, ["listener_id", "play_date"], "left_semi")
         .join(src.song.select("song_id"), "song_id", "left_semi")
         .select("listener_id", "song_id", "play_date", F.lit(True).alias("_s"))
     )

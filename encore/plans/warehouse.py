@@ -335,8 +335,9 @@ def versions_in_force(days: DataFrame, versions: DataFrame) -> DataFrame:
     ``versions`` has source_listener_id, listener_key, from_dt, to_dt and any extra
     columns to carry (``carry``). A version takes effect on the first midnight at or
     after its ``from_dt``; of several taking effect on one day only the last can hold a
-    midnight. Returns listener_id, play_date, listener_key, version_from_dt,
-    version_to_dt. Days whose midnight no version holds are dropped.
+    midnight. Versions that end before they begin hold no midnight and hide none: a late
+    change can leave such a version behind. Returns listener_id, play_date, listener_key,
+    version_from_dt, version_to_dt. Days whose midnight no version holds are dropped.
     """
     start_day = F.to_date("from_dt")
     effective_day = F.when(F.col("from_dt") == midnight(start_day), start_day).otherwise(
@@ -345,7 +346,7 @@ def versions_in_force(days: DataFrame, versions: DataFrame) -> DataFrame:
     version = F.struct(
         F.col("listener_key").alias("k"), F.col("from_dt").alias("f"), F.col("to_dt").alias("t")
     )
-    points = versions.groupBy(
+    points = versions.filter(F.col("from_dt") <= F.col("to_dt")).groupBy(
         F.col("source_listener_id").alias("listener_id"), effective_day.alias("day")
     ).agg(F.max_by(version, F.struct("from_dt", "listener_key")).alias("v"))
     events = points.select("listener_id", "day", F.lit(0).alias("kind"), "v").unionByName(

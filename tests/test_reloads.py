@@ -40,6 +40,20 @@ def test_keys_and_facts_stay_with_their_listener(spark):
     assert {tuple(r) for r in names.collect()} == {(20250301, "Kit"), (20250302, "Lee"), (20250601, "Leo")}
 
 
+def test_no_play_is_lost_after_a_late_profile_change(spark):
+    plays = [(1, 1, D(2025, 1, 5))]
+    late = [(1, 1, D(2025, 6, 1)), (1, 2, D(2025, 6, 2))]
+    known = [(1, "Leo", "lee@x", T(2025, 2, 10, 10))]
+    # The same change arrives again with an earlier date, which makes the stored version void.
+    first, second = _reload(spark, plays, plays + late, known, [*known, (1, "Leo", "lee@x", T(2025, 2, 9, 9))])
+    assert first.fact_play_history.count() == 1
+    assert second.fact_play_history.count() == 3
+    source = make_sources(spark, **base_catalog(), song=SONGS, play_history=plays + late)
+    count = lambda dw: {r.invariant: r.violations for r in warehouse_invariants(dw, source).collect()}["play_fact_matches_source"]
+    assert count(second) == 0
+    assert count(second.replace(fact_play_history=second.fact_play_history.filter("play_date_key < 20250601"))) == 2
+
+
 def test_calendar_and_facts_outlive_the_source(spark):
     plays = [(1, 1, D(2024, 3, 1)), (1, 1, D(2025, 3, 2))]
     first, second = _reload(spark, plays, plays[1:], [], [])
