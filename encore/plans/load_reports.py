@@ -32,12 +32,13 @@ from encore.plans.warehouse import (
     load_dim_genre,
     load_dim_listener,
     plays_with_versions,
+    relinked_plays,
     run_etl,
 )
-from encore.session import work_dir
+from encore.session import checkpointed, work_dir
 from encore.sources.schemas import OPERATIONAL_TABLES, WAREHOUSE_TABLES
 from encore.sources.store import WarehouseStore
-from encore.sources.tables import SourceTables, Warehouse, count_rows, read_sources
+from encore.sources.tables import SourceTables, Warehouse, append_rows, count_rows, read_sources
 
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
 DEFAULT_GENRES = (10, 15)
@@ -269,9 +270,17 @@ FROM plays p JOIN versions v ON v.source_listener_id = p.listener_id
 
 # --- persisted loads ---------------------------------------------------------------
 
-def commit_load(store: WarehouseStore, src: SourceTables, run_ts: dt.datetime, **kw) -> str:
-    """Run one load on top of the store's latest committed state and commit it."""
-    loaded = run_etl(src, store.latest(), run_ts, **kw)
+def commit_load(store: WarehouseStore, src: SourceTables, run_ts: dt.datetime, relink: bool = False, **kw) -> str:
+    """Run one load on top of the store's latest committed state and commit it.
+
+    With ``relink``, stored plays move to the listener versions in which profile changes that came
+    late put them; otherwise they stay with the version they were loaded for.
+    """
+    before = store.latest()
+    loaded = run_etl(src, before, run_ts, **kw)
+    if relink and before is not None:
+        moved = checkpointed(relinked_plays(before.fact_play_history, before.dim_listener, loaded.dim_listener, run_ts))
+        return store.commit(loaded, append_rows(loaded.new_plays, moved), run_ts, deleted=moved)
     # The rows to add are compared against committed batches only, so writing them into
     # the same fact folder cannot change what they are.
     return store.commit(loaded, loaded.new_plays, run_ts)
@@ -680,22 +689,33 @@ WHERE NOT (p.play_date >= DATE '2025-07-01' - INTERVAL 1 MONTH
    OR p.song_id IS NULL"""
 
 
-def dw_purge_recent_plays(
+def recent_fact_plays(
     dw: Warehouse | LoadedWarehouse, genres: Sequence[int] = DEFAULT_GENRES, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The play fact without last month's plays of songs whose genre is in ``genres``."""
-    since_key = int(months_before(as_of, 1).strftime("%Y%m%d"))
-    fact = dw.fact_play_history
-    doomed = dw.dim_song.filter(F.col("source_genre_id").isin(list(genres))).select("song_key")
-    older = fact.filter(F.col("play_date_key") < since_key)
-    recent = delete_matching(fact.filter(F.col("play_date_key") >= since_key), doomed, ["song_key"])
-    return older.unionByName(recent)
+    """Last month's fact rows of songs whose genre is in ``genres``."""
+    since = months_before(as_of, 1)
+    of_genres = dw.dim_song.filter(F.col("source_genre_id").isin(list(genres))).select("song_key")
+    recent = dw.fact_play_history.filter(
+        (F.col("play_month") >= since.year * 100 + since.month) & (F.col("play_date_key") >= int(since.strftime("%Y%m%d")))
+    )
+    return recent.join(of_genres, "song_key", "left_semi")
+
+
+def dw_purge_recent_plays(
+    store: WarehouseStore, run_ts: dt.datetime, genres: Sequence[int] = DEFAULT_GENRES, as_of: dt.date = DEFAULT_AS_OF
+) -> str:
+    """Delete last month's plays of ``genres`` from the stored fact, by writing their keys alone."""
+    dw = store.latest()
+    return store.commit(dw, dw.fact_play_history.limit(0), run_ts, deleted=recent_fact_plays(dw, genres, as_of))
 
 
 def dw_purge_recent_plays_job(spark: SparkSession, root: str) -> DataFrame:
-    dw = history_warehouse(read_sources(spark, root))
-    kept = dw_purge_recent_plays(dw)
-    return kept.join(dw.dim_song.select("song_key", "source_song_id"), "song_key").select(
+    src = read_sources(spark, root)
+    store = WarehouseStore(spark, work_dir(spark, "warehouse"))
+    commit_load(store, src, DEFAULT_RUN_TS, listener_history=build_listener_history(src.listener, src.listener_update))
+    dw_purge_recent_plays(store, DEFAULT_RUN_TS + dt.timedelta(days=1))
+    dw = store.latest()
+    return dw.fact_play_history.join(dw.dim_song.select("song_key", "source_song_id"), "song_key").select(
         "source_listener_id", "source_song_id", "play_date_key"
     )
 

@@ -417,6 +417,42 @@ def new_fact_plays(
     return fact_play_rows(plays.join(held, held.columns, "left_anti"), dim_listener, dim_song, run_ts)
 
 
+def delivered_months(plays: DataFrame) -> list[int]:
+    """The months (yyyyMM) in which ``plays`` lie; their number is bounded by the calendar."""
+    month = (F.year("play_date") * 100 + F.month("play_date")).alias("play_month")
+    return sorted(r[0] for r in plays.select(month).distinct().collect() if r[0] is not None)
+
+
+def relinked_plays(fact: DataFrame, before: DataFrame, after: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Fact rows that belong to another listener version in dimension ``after`` than in ``before``.
+
+    Returned as they should be now. Only listeners with a version that is new or ends at another time are
+    looked at, and of their plays only those from the first changed moment on.
+    """
+    old = before.select("listener_key", F.col("to_dt").alias("_old_to"))
+    moment = F.when(F.col("_old_to").isNull(), F.col("from_dt")).when(F.col("_old_to") != F.col("to_dt"), F.least("_old_to", "to_dt"))
+    changed = (
+        after.join(old, "listener_key", "left")
+        .groupBy(F.col("source_listener_id").alias("_listener"))
+        .agg(F.to_date(F.min(moment)).alias("_since"))
+        .filter("_since is not null")
+    )
+    day = key_to_date("play_date_key")
+    concerned = spread_join(fact.withColumn("play_date", day), "source_listener_id", changed, "_listener", "inner").filter(
+        F.col("play_date") >= F.col("_since")
+    )
+    days = concerned.select(F.col("source_listener_id").alias("listener_id"), "play_date").distinct()
+    now = versions_in_force(days, after.filter(F.col("source_listener_id") > 0)).select(
+        F.col("listener_id").alias("source_listener_id"), "play_date", F.col("listener_key").alias("_key")
+    )
+    return (
+        concerned.join(now, ["source_listener_id", "play_date"])
+        .filter(F.col("_key") != F.col("listener_key"))
+        .withColumns({"listener_key": F.col("_key"), "updated_dt": ts_literal(run_ts)})
+        .select(*fact.columns)
+    )
+
+
 def load_fact_playlist_song(
     fact: DataFrame,
     playlist_song: DataFrame,
@@ -555,11 +591,20 @@ class LoadedWarehouse:
 
     @property
     def new_plays(self) -> DataFrame:
-        """The play fact rows this run adds."""
+        """The play fact rows this run adds.
+
+        Of the stored plays only the months that the source delivers are read. Plays deleted from
+        the warehouse count as stored.
+        """
+
+        def known_plays() -> DataFrame:
+            stored = self.previous.extras.get("stored_plays", self.previous.fact_play_history)
+            return stored.filter(F.col("play_month").isin(delivered_months(self.src.play_history))) if self.reload else stored
+
         return self._get(
             "new_plays",
             lambda: new_fact_plays(
-                self.previous.fact_play_history,
+                known_plays(),
                 distinct_plays_by_listener_day(self.src.play_history),
                 self.dim_listener,
                 self.dim_song,

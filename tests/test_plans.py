@@ -6,9 +6,11 @@ import os
 
 import pytest
 
+from encore.operators.quality import value_counts
 from encore.plans import source_metrics as sm
 from encore.plans import warehouse_metrics as wm
 from encore.plans.load_reports import commit_load
+from encore.plans.validation import table_violations
 from encore.plans.warehouse import history_warehouse
 from encore.sources.store import WarehouseStore
 from encore.sources.tables import read_sources
@@ -63,3 +65,16 @@ def test_warehouse_plans(src):
         plan = _plan(wm.WAREHOUSE_METRICS[name](dw))
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "BatchEvalPython"):
             assert bad not in plan
+
+
+def test_all_rules_of_a_table_take_one_scan(spark):
+    rows = make_sources(spark, **base_catalog(), play_history=[(1, 7, D(2025, 1, 2)), (1, 7, D(2025, 1, 2)), (1, None, None)])
+    counts = value_counts(rows.play_history, [("listener_id", "song_id", "play_date"), ("listener_id",), ("song_id",)])
+    assert _plan(counts).count("Expand") == 1 and _plan(counts).count("Exchange") == 1
+    assert {(r.value_set, r.listener_id, r.song_id, r.n) for r in counts.collect()} == {
+        (0, 1, 7, 2), (0, 1, None, 1), (1, 1, None, 3), (2, None, 7, 2), (2, None, None, 1)
+    }
+    found = {(r.rule, r.column_names): r.violations for r in table_violations(rows, "play_history").collect()}
+    assert {k: v for k, v in found.items() if v} == {
+        ("not_null", "song_id"): 1, ("not_null", "play_date"): 1, ("unique", "listener_id,song_id,play_date"): 1, ("foreign_key", "song_id"): 2
+    }
