@@ -1,7 +1,8 @@
 """The secret scan over the documents, with labelled findings made up for it.
 
 The tables hold no labelled findings, so these are made here: lines with a credential or a
-look-alike are put into pieces of the documents' own texts. All values are made up from hashes.
+look-alike are put into pieces of the documents' own texts, and into common words, so that there are
+examples even for a few short documents. All values are made up from hashes.
 """
 
 from __future__ import annotations
@@ -14,9 +15,18 @@ from encore.llm.tables import read_table
 
 #: Each of about this many documents lends its words to every example line.
 DOCUMENTS = 300
+#: Surroundings made of common words, and the words.
+COMMON = 60
+COMMON_WORDS = (
+    "about after again because before between could every first found great house large little never "
+    "number other people place should small still their there these thing think three under water where "
+    "which world would write years using value server config update please check start"
+).split()
 
 HEX40, HEX64, HEX32 = "substr(h, 1, 40)", "h", "substr(h, 9, 32)"
 BASE40 = "substr(translate(base64(unhex(h)), '=', '0'), 1, 40)"
+MIXED = "translate(base64(unhex(h)), '+/=', 'xyz')"
+CAPITALS = "upper(translate(substr(conv(substr(h, 1, 15), 16, 36) || conv(substr(h, 16, 15), 16, 36), 1, 22), '_', 'Q'))"
 UUID = "concat_ws('-', substr(h,1,8), substr(h,9,4), substr(h,13,4), substr(h,17,4), substr(h,21,12))"
 DIGITS16 = "lpad(cast(abs(xxhash64(h)) % 10000000000000000 as string), 16, '7')"
 WORDS = "concat_ws('-', w[1], w[2], w[3], w[4], cast(abs(hash(h)) % 900 + 100 as string))"
@@ -53,6 +63,18 @@ LINES = [
     ("Authorization: Bearer ", BASE40, "", 1),
     ("aws_secret_access_key = ", BASE40, "", 1),
     ("access token ", "concat('tk_', substr(h, 1, 36))", "", 1),
+    # Random text without a credential word beside it.
+    ("", f"substr({MIXED}, 1, 24)", "", 1),
+    ("use ", f"substr({MIXED}, 1, 40)", " here", 1),
+    ("", f"concat('pk_live_', substr({MIXED}, 1, 24))", "", 1),
+    ("", f"concat('sq-', substr({MIXED}, 1, 32))", ",", 1),
+    ("id ", CAPITALS, "", 1),
+    ("", f"concat('RX', {CAPITALS})", ".", 1),
+    ("cookie ", f"concat_ws('.', substr({MIXED}, 1, 20), substr({MIXED}, 3, 38), substr({MIXED}, 5, 27))", "", 1),
+    ("ftp://backup:", SHORT, "@files.example.org/", 1),
+    ("https://reader:", "substr(h, 1, 9)", "@example.org", 1),
+    ("https://", "concat(w[1], '.example.org/', w[2], '/20240131/page-000123')", "", 0),
+    ("integrity=sha384-", f"substr({MIXED}, 1, 43)", "", 0),
     ("commit ", HEX40, "", 0),
     ("sha256: ", HEX64, "", 0),
     ("md5 = ", HEX32, "", 0),
@@ -76,7 +98,12 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
     some = docs.where(turn < int((1 << 30) * min(1.0, DOCUMENTS / max(count, 1))))
     words = F.slice(F.regexp_extract_all("text", F.lit(r"\p{L}{3,12}"), F.lit(0)), 1, 16)
-    some = some.select("doc_id", words.alias("w")).where(F.size("w") == 16)
+    some = some.select(F.xxhash64("doc_id").alias("doc_id"), words.alias("w")).where(F.size("w") == 16)
+    mixed = F.transform(F.array(*map(F.lit, COMMON_WORDS)), lambda w: F.struct(F.xxhash64("id", w).alias("place"), w.alias("word")))
+    common = docs.sparkSession.range(COMMON).select(
+        F.col("id").alias("doc_id"), F.slice(F.transform(F.array_sort(mixed), lambda x: x["word"]), 1, 16).alias("w")
+    )
+    some = some.unionByName(common)
     # One pass over the documents makes all lines: each picks its value by its number.
     examples = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(b).alias("before"), F.lit(a).alias("after"), F.lit(y).alias("secret")) for k, (b, _, a, y) in enumerate(LINES)])
     union = some.select("doc_id", "w", F.explode(examples).alias("x")).select("doc_id", "w", "x.*")

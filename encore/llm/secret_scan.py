@@ -1,6 +1,7 @@
 """Credentials left in documents, told from look-alikes by a random forest.
 
-A candidate is a run of 16 or more letters, digits and ``_ + / -`` with a digit in it, or any
+A candidate is a run of 16 or more letters, digits and ``_ + / -`` with a digit in it, such runs
+joined by full stops, the password of an address, the body of a private key, or any
 value, however short and of whatever characters, that is assigned to a name such as ``password``
 or stands in quotes after it. Most are harmless: checksums, record numbers, file paths, words
 joined by hyphens, placeholders. A random forest, fitted
@@ -22,7 +23,11 @@ from pyspark.sql import functions as F
 
 from encore.llm.tables import written
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}"
+RUN = r"(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+"
+CANDIDATE = rf"(?<![A-Za-z0-9_+/-]){RUN}(?:\.{RUN})*+={{0,2}}"
+#: The password in an address that holds a name and a password, and the lines of a private key.
+LOGIN = r"(?<=[a-z]://[^\s:/@]{0,60}:)[^\s/@]++(?=@[A-Za-z0-9])"
+KEY_BODY = r"(?<=PRIVATE KEY-----\s{0,2})[A-Za-z0-9+/=][A-Za-z0-9+/=\s]{15,}+(?=-----END)"
 #: A name that holds a credential word, and what stands between it and its value.
 NAMED = (
     r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{0,40}?"
@@ -39,7 +44,7 @@ AROUND = 60
 #: A word belongs to the dictionary when this many documents use it.
 MIN_DOCUMENTS = 3
 #: Words that name a credential, and words that name something harmless of the same shape.
-SECRET_WORDS = r"token|secret|passw(or)?d|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential"
+SECRET_WORDS = r"token|secret|passw(or)?d|passwd|pwd|api[_-]?key|access[_-]?key|private[ _-]?key|auth|bearer|credential"
 HARMLESS_WORDS = r"sha-?\d*|md5|commit|checksum|digest|etag|uuid|guid|hash|revision|build|order|invoice|isbn|card|phone|session"
 MIN_PROBABILITY = 0.5
 TREES = 40
@@ -53,7 +58,7 @@ OPEN, CLOSE = "\ue000", "\ue001"
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, text_hash, start, candidate, before, after) for every candidate in the whole texts."""
     text = F.translate(F.col(text_col), OPEN + CLOSE, "??")
-    marked = F.regexp_replace(text, f"{NAMED_VALUE}|({CANDIDATE})", f"$1{OPEN}$2$3{CLOSE}")
+    marked = F.regexp_replace(text, f"{NAMED_VALUE}|({LOGIN}|{KEY_BODY}|{CANDIDATE})", f"$1{OPEN}$2$3{CLOSE}")
     given = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.split(marked, OPEN).alias("parts"))
     # Each part but the first is a candidate with the text that follows it.
     pairs = F.arrays_zip(F.col("parts").alias("part"), F.concat(F.array(F.lit("")), F.col("parts")).alias("previous"))
@@ -108,10 +113,14 @@ def _features() -> dict[str, Column]:
         "upper": share("[A-Z]"),
         "other": share("[^A-Za-z0-9]"),
         "variety": F.size(F.array_distinct(F.split(value, ""))) / size,
+        # Random text seldom repeats a kind of character; numbers and names made of words do.
+        "longest_number": F.array_max(F.transform(F.split(value, "[^0-9]+"), F.length)) / size,
         "hexadecimal": F.lower(value).rlike("^[0-9a-f]+$").cast("double"),
         "covered": F.col("covered"),
         "slashes": share("/"),
         "address": before.rlike(r"(://|www\.|[/.\\@])[^\s]*$").cast("double"),
+        "login": (before.rlike("://[^\\\\s/@]*:$") & after.startswith("@")).cast("double"),
+        "dots": share("[.]"),
         "extension": after.rlike(r"^\.[a-z]{1,5}\b|^@").cast("double"),
         "assigned": before.rlike("""[=:]\\s*["'`]?$""").cast("double"),
         "quoted": (before.rlike("""["'`]$""") & after.rlike("""^["'`]""")).cast("double"),

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from encore.llm import embedding_dedup, html_extraction, packing, secret_scan, sharding, warc_archive
+from encore.llm import embedding_dedup, html_extraction, packing, secret_findings, secret_scan, sharding, warc_archive
 
 DOCS = "doc_id long, text string"
 
@@ -249,3 +249,29 @@ def test_values_after_a_credential_word_are_candidates(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
     got = {r["id"]: (r["start"], r["candidate"]) for r in secret_scan.candidates(docs).collect()}
     assert got == {i: (text.index(value), value) for i, (text, value) in enumerate(texts.items())}
+
+
+def test_forms_of_secret_that_no_example_has(spark):
+    # All credentials here are made up; none is in use anywhere.
+    mixed = lambda i, n: base64.b64encode(hashlib.sha512(str(i).encode()).digest()).decode().translate({43: "x", 47: "y"})[:n]
+    body = "\n".join(base64.b64encode(hashlib.sha256(str(i).encode()).digest() * 2).decode()[:64] for i in range(6))
+    secrets = {
+        "cloud key id": ("The key is {} for the bucket.", "AKIA" + base64.b32encode(hashlib.sha1(b"5").digest()).decode()[:16]),
+        "database": ("connect to postgres://app:{}@db.internal:5432/main now", "s3cr3tPw9"),
+        "web token": ("curl with {} in it", f"eyJhbGciOiJIUzI1NiJ9.eyJ{mixed(1, 40)}.{mixed(2, 43)}"),
+        "private key": ("-----BEGIN RSA PRIVATE KEY-----\n{}\n-----END RSA PRIVATE KEY-----", body),
+        "repository": ("git clone with {} works", "ghp_" + mixed(3, 36)),
+        "client": ("clientSecret: '{}'", mixed(4, 32)),
+        "password": ('password = "{}"', "Tr0ub4dor3"),
+    }
+    harmless = {
+        "checksum": ("sha1 {} of the file", hashlib.sha1(b"1").hexdigest()),
+        "commit": ("fixed in commit {} yesterday", hashlib.sha1(b"2").hexdigest()),
+        "path": ("see docs/2024/01/{} for more", "annual-report-2024-final"),
+    }
+    rows = [(i, text.format(value)) for i, (text, value) in enumerate([*secrets.values(), *harmless.values()])]
+    docs = spark.createDataFrame([*rows, (99, "words " * 200_000)], DOCS)
+    found = {r["doc_id"]: r["candidate"].strip() for r in secret_scan.scan(docs, secret_findings.labelled_findings(docs)).collect()}
+    assert found == {i: value for i, (_, value) in enumerate(secrets.values())}
+    empty = docs.limit(0)
+    assert secret_scan.scan(empty, secret_findings.labelled_findings(empty)).count() == 0
