@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from encore.llm.rows import keyed, matched
 
 EDIT_SHARE = 0.08
-#: Items of fewer characters say too little for edits: they count only unchanged and as whole words.
+#: Items of fewer characters may stand inside longer words by chance, so they count only as whole words.
 MIN_CHARS = 24
 #: Characters of benchmark items that are sent to the tasks at once.
 BLOCK_CHARS = 8_000_000
@@ -82,10 +82,20 @@ def find_item(item: str, text: str, low: int, high: int, edits: int) -> tuple[in
     return low + end - closest_end(item[::-1], back, anchored=True)[1], low + end, found
 
 
-def within_word(text: str, start: int, end: int) -> bool:
-    """Whether ``text[start:end]`` begins or ends inside a word; scripts without spaces have no such places."""
-    letter = lambda c: c.isalnum() and c < "\u2e80"
-    return any(0 < i < len(text) and letter(text[i - 1]) and letter(text[i]) for i in (start, end))
+def as_whole_words(item: str, text: str, place: tuple[int, int, int], edits: int) -> tuple[int, int, int] | None:
+    """``place`` widened to whole words, if it is still close enough to ``item``; scripts without spaces have none."""
+    start, end, _ = place
+    letter = lambda i: text[i].isalnum() and text[i] < "\u2e80"
+    while 0 < start < len(text) and letter(start - 1) and letter(start):
+        start -= 1
+    while 0 < end < len(text) and letter(end - 1) and letter(end):
+        end += 1
+        if end - start > len(item) + edits:
+            return None
+    # More closing marks than edits make sure that both are compared to their ends.
+    close = "\0" * (edits + 1)
+    found = closest_end(item + close, text[start:end] + close, anchored=True)[0]
+    return (start, end, found) if found <= edits else None
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, block_chars: int) -> Iterator[list[tuple]]:
@@ -114,8 +124,7 @@ def find_items(
 
     ``start`` and ``end`` count characters of the document. Letter case and the kind of white
     space do not matter. Null and empty documents hold nothing; null and blank items are
-    not looked for, and those of fewer than MIN_CHARS characters only unchanged and as whole
-    words. Repeated rows on either side give repeated results.
+    not looked for, and those of fewer than MIN_CHARS characters only as whole words. Repeated rows on either side give repeated results.
     """
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, item string, start long, end long, edits int"
     given = docs.select(F.col(id_col), F.col(text_col))
@@ -134,7 +143,7 @@ def _search(sent, edit_share: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
 
-        items = [(item, text, int(len(text) * edit_share) if len(text) >= MIN_CHARS else 0) for item, text in sent.value]
+        items = [(item, text, int(len(text) * edit_share)) for item, text in sent.value]
         where: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text, edits) in enumerate(items):
             for start, piece in pieces(text, edits):
@@ -154,9 +163,9 @@ def _search(sent, edit_share: float):
                     _, item, edits = items[k]
                     if k == last and start + len(item) - edits <= done:
                         continue  # within the place found before
-                    if len(item) < MIN_CHARS and within_word(low, start, start + len(item)):
-                        continue
                     place = find_item(item, low, max(0, start - edits), start + len(item) + edits, edits)
+                    if place and len(item) < MIN_CHARS:
+                        place = as_whole_words(item, low, place, edits)
                     if place and (k != last or place[0] >= done):
                         last, done = k, place[1]
                         out.append((d, k, *place))

@@ -29,8 +29,13 @@ from pyspark.sql import functions as F
 MAX_TRAINING_PAGES = 4_000
 #: Bound on what the shape of a text may say, in log-odds.
 MAX_SHAPE = 2.5
-#: Cost of different labels for neighbouring blocks of one element; halved per step between them.
-SMOOTHNESS = 1.5
+#: Cost of different labels for neighbouring blocks of one element; halved per two steps between them.
+SMOOTHNESS = 2.0
+#: What the shape of a heading below the title may say: it belongs to the text that follows it.
+HEADING_SHAPE = 0.5
+#: Log-odds of a class or element that is named for content or boilerplate, and of a class that has
+#: a doubtful name as one word among others. The latter may be outweighed by shape and neighbours.
+CONTENT, BOILERPLATE, PARTLY = 4.0, -8.0, -4.0
 
 #: Elements whose whole content is never text of the page.
 DROPPED = frozenset(
@@ -44,6 +49,7 @@ BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre search section summary "
     "table tbody td tfoot th thead tr ul caption".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that a following one of the same name ends.
 SELF_ENDING = frozenset("p li dt dd tr td th".split())
 #: What element names, roles, and the words of class and id attributes say about their content.
@@ -60,6 +66,8 @@ FIRM_NAMES = frozenset(
     "nav aside complementary footer contentinfo cookie cookies consent notice notices newsletter copyright legal "
     "disclaimer comment comments reply replies disqus respond".split()
 )
+#: Names that also occur in classes of ordinary parts of an article, such as "text-alert" or "form-group".
+DOUBTFUL_NAMES = frozenset("alert form search related recommended widget header popup legal disclaimer notice response".split())
 #: What readers write; it may be longer than the page's own text.
 READERS_NAMES = frozenset("comment comments reply replies disqus respond".split())
 #: First words of classes that name a subject or a way to lay out, not the part of the page.
@@ -84,6 +92,8 @@ class Element:
     parent: Element | None
     depth: int
     names: frozenset[str] = frozenset()
+    #: Names that are a whole class or id, or the element's own.
+    whole: frozenset[str] = frozenset()
     evidence: float = 0.0
     #: Characters of prose inside, and those of them in article or main elements.
     prose: int = 0
@@ -97,14 +107,16 @@ class Block:
     element: Element
 
 
-def _names(name: str, attributes: str) -> frozenset[str]:
-    """The element's name and the words of its role, class and id that say what it holds."""
-    words = {name}
+def _names(name: str, attributes: str) -> tuple[frozenset[str], frozenset[str]]:
+    """The element's name and the words of its role, class and id that say what it holds; and those that stand alone."""
+    words, alone = {name}, {name}
     for m in ATTRIBUTE.finditer(attributes) if name not in ("html", "body") else ():
         key, value = m[1].lower(), m[2] or m[3] or m[4] or ""
         if key in ("class", "id", "role"):
             for part in value.split():
                 found = [w.lower() for w in NAME_WORD.findall(part)]
+                if len(found) == 1:
+                    alone.update(found)
                 if found and found[0] not in OTHER_SUBJECTS:
                     pairs = zip(["", *found], found)
                     words.update(w for before, w in pairs if before not in ("with", "has", "no", "without") and w != "hidden")
@@ -114,7 +126,7 @@ def _names(name: str, attributes: str) -> frozenset[str]:
             words.add("hidden")
         elif key == "style" and CONCEALED.search(value):
             words.add("hidden")
-    return frozenset(words)
+    return frozenset(words), frozenset(alone | words & {"hidden"})
 
 
 def _weigh(elements: list[Element], blocks: list[Block]) -> None:
@@ -151,9 +163,10 @@ def _weigh(elements: list[Element], blocks: list[Block]) -> None:
         if e.name == "body":
             e.evidence = outer
         elif listed and not wrapper:
-            e.evidence = max(-12.0, min(outer, 0.0) - 8.0)
+            sure = len(listed) > 1 or listed & e.whole or not listed <= DOUBTFUL_NAMES
+            e.evidence = max(-12.0, min(outer, 0.0) + BOILERPLATE if sure else outer + PARTLY)
         else:
-            e.evidence = 4.0 if e.names & CONTENT_NAMES and outer >= 0 else outer
+            e.evidence = CONTENT if e.names & CONTENT_NAMES and outer >= 0 else outer
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -198,7 +211,7 @@ def read_blocks(html: str) -> list[Block]:
                 if at.name == name and name in SELF_ENDING or at.name == "p":
                     at = at.parent
                 if name != "hr":
-                    at = Element(name, at, at.depth + 1, _names(name, attributes))
+                    at = Element(name, at, at.depth + 1, *_names(name, attributes))
                     elements.append(at)
             else:
                 outer = at
@@ -221,7 +234,7 @@ def text_shape(block: Block) -> list[float]:
         min(block.linked / len(text), 1.0),
         float(text[-1] in ".!?:\"'”»…"),
         min((text.count(",") + text.count(".")) / words, 1.0),
-        float(block.element.name in ("h1", "h2", "h3")),
+        float(block.element.name in HEADINGS),
         float("©" in text or "|" in text),
     ]
 
@@ -258,7 +271,12 @@ def smoothness_edges(blocks: list[Block]) -> list[tuple[int, int, float]]:
     edges, last = [], {}
     for i, block in enumerate(blocks):
         if i:
-            edges.append((i - 1, i, SMOOTHNESS / 2 ** _steps_between(blocks[i - 1].element, block.element)))
+            cost = SMOOTHNESS / 2 ** (_steps_between(blocks[i - 1].element, block.element) / 2)
+            # A heading belongs to what follows it, not to what stands before it.
+            cost *= 2 if blocks[i - 1].element.name in HEADINGS else 0.25 if block.element.name in HEADINGS else 1
+            # An element that is surely named for something else is a boundary.
+            apart = abs(blocks[i - 1].element.evidence - block.element.evidence) > CONTENT
+            edges.append((i - 1, i, cost / 4 if apart else cost))
         group = id(block.element.parent or block.element)
         if group in last and last[group] < i - 1:
             edges.append((last[group], i, SMOOTHNESS / 4))
@@ -325,8 +343,9 @@ def main_text(html: str | None, weights: np.ndarray) -> str:
     blocks = read_blocks(html or "")
     if not blocks:
         return ""
-    shape = np.clip(np.array([text_shape(b) for b in blocks]) @ weights, -MAX_SHAPE, MAX_SHAPE)
-    odds = [s + b.element.evidence for s, b in zip(shape.tolist(), blocks)]
+    shape = np.array([text_shape(b) for b in blocks]) @ weights
+    bound = [HEADING_SHAPE if b.element.name in HEADINGS - {"h1"} else MAX_SHAPE for b in blocks]
+    odds = [max(-most, min(s, most)) + b.element.evidence for s, b, most in zip(shape.tolist(), blocks, bound)]
     return "\n".join(b.text for b, keep in zip(blocks, least_cut(odds, smoothness_edges(blocks))) if keep)
 
 

@@ -69,7 +69,7 @@ def text_statistics(text: str | None) -> list[float]:
     counts = np.bincount(np.frombuffer(raw, np.uint8), minlength=256) @ CLASS_MATRIX
     n, lines = len(words), text.split("\n")
     lengths = np.fromiter(map(len, words), np.float64, n)
-    packed = len(zlib.compress(raw, 1)) if len(raw) > 64 else len(raw)
+    packed = len(zlib.compress(raw, 1))
     letters = counts[0] + counts[1]
     return [
         *(counts / len(raw)).tolist(),

@@ -275,3 +275,28 @@ def test_forms_of_secret_that_no_example_has(spark):
     assert found == {i: value for i, (_, value) in enumerate(secrets.values())}
     empty = docs.limit(0)
     assert secret_scan.scan(empty, secret_findings.labelled_findings(empty)).count() == 0
+
+
+# What these two pages say is made up.
+RIVER = "The river rose by two metres overnight, and the old bridge was closed to traffic until the morning."
+COUNCIL = "The council said on Tuesday that searches by boat had ended, and that nobody was missing."
+#: Weights of text shapes as pages with telling elements give them.
+SHAPE_WEIGHTS = np.array([0.3, 1.2, -6.5, -2.0, 2.1, 3.3, -3.7])
+
+
+@pytest.mark.parametrize("inner", ["text-alert", "form-group", "search-results-analysis"])
+def test_neighbours_outweigh_a_doubtful_name(inner):
+    page = f"<nav><a href='/'>Home</a></nav><article><h1>Flood</h1><p>{RIVER}</p><div class='{inner}'><p>{COUNCIL}</p></div><p>{RIVER}</p></article>"
+    assert html_extraction.main_text(page, SHAPE_WEIGHTS) == "\n".join(["Flood", RIVER, COUNCIL, RIVER])
+    notice = page.replace(inner, inner.split("-")[0] if inner != "text-alert" else "alert")
+    assert COUNCIL not in html_extraction.main_text(notice, SHAPE_WEIGHTS)
+
+
+def test_the_cut_settles_short_blocks_where_no_element_tells():
+    top = "<div><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul></div>"
+    side = "<div><h3>Popular posts</h3><ul><li><a href='/a'>Ten ways to cook rice</a></li><li><a href='/b'>Best hats</a></li></ul></div>"
+    parts = ["<h1>Flood closes bridge</h1>", f"<p>{RIVER}</p>", "<ul><li>one closed bridge</li><li>no damage</li></ul>", f"<p>{COUNCIL}</p>"]
+    table = "<table><tr><td>Monday</td><td>1.2 m</td></tr></table>"
+    page = f"<body>{top}<div>{''.join(parts)}{table}<p>{RIVER}</p></div>{side}<div>© 2024 Example | <a href='/p'>Privacy</a></div></body>"
+    want = ["Flood closes bridge", RIVER, "one closed bridge", "no damage", COUNCIL, "Monday", "1.2 m", RIVER]
+    assert html_extraction.main_text(page, SHAPE_WEIGHTS).split("\n") == want

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
@@ -157,6 +158,24 @@ def test_short_benchmark_items_are_found_as_whole_words(spark):
     assert sorted(map(tuple, found)) == [(1, 1, 3, 14, 0), (4, 2, 2, 8, 0)]
 
 
+@pytest.mark.parametrize("size", [12, 13, 23, 24, 25, 26])
+def test_the_edit_budget_grows_evenly_with_an_items_length(spark, size):
+    item = "who met ada at dawn in rome"[:size].strip().ljust(size, "x")
+    edits = int(size * decontamination.EDIT_SHARE)
+    change = lambda n: "".join("#" if i in range(1, 2 * n, 2) else c for i, c in enumerate(item))
+    docs = spark.createDataFrame([(n, f"so, {change(n)}?") for n in range(4)], SCHEMA)
+    found = decontamination.find_items(docs, spark.createDataFrame([(1, item)], "item_id int, text string")).collect()
+    assert sorted((r["doc_id"], r["edits"]) for r in found) == [(n, n) for n in range(edits + 1)]
+
+
+@pytest.mark.parametrize("size", [60, 64, 65, 70])
+def test_compression_is_measured_at_every_length(size):
+    plain = quality.text_statistics("ab " * (size // 3))
+    mixed = quality.text_statistics(hashlib.sha512(b"1").hexdigest()[:size])
+    packed = len(quality.BYTE_CLASSES) + 6
+    assert plain[packed] < 0.5 < mixed[packed]
+
+
 def test_quality_scores_on_held_out_documents(spark):
     rng = random.Random(6)
     good = lambda i: ". ".join(words(i * 50 + k, 9).capitalize() for k in range(rng.randint(2, 20))) + "."
