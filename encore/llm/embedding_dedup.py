@@ -7,15 +7,18 @@ cosine is estimated without bias, with an error that the factor bounds. Pairs wh
 stays under the threshold are done with; only the others are computed from the full vectors.
 
 Which pairs are looked at comes from several such rotations: two vectors meet where the first
-bits of their codes agree for one of them. With the default 16 rotations and 10 bits, a pair at a
-cosine of 0.93 is missed with a chance of about 0.5 %, one at 0.97 or more with less than one in
-ten thousand. Buckets of any size are covered in full: large ones are cut into blocks, and each
+bits of their codes agree for one of them. More vectors need more bits, so that a bucket holds about as
+many unrelated ones at every size, and more bits need more rotations for the same recall. Both follow
+from the number of vectors: 10 bits and 16 rotations up to 32,768 vectors a label, 20 bits and 65
+rotations for a thousand times as many. A pair at the threshold is then missed with a chance of about
+0.5 %, one at a cosine of 0.97 or more with less than one in a thousand. Buckets of any size are covered in full: large ones are cut into blocks, and each
 pair of blocks is a group of its own. No pairs leave a group, only counts and, for each vector,
 one link towards the others that it is connected with there.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,8 +31,11 @@ from encore.llm.components import connected_components
 from encore.llm.tables import written
 
 MIN_COSINE = 0.93
-ROTATIONS = 16
-BUCKET_BITS = 10
+#: Share of the pairs at the threshold that meet in some rotation.
+RECALL = 0.9945
+#: Unrelated vectors that share a bucket, about, and the fewest bits that make one.
+STRANGERS = 32
+LEAST_BITS = 10
 #: Standard errors that the confidence bounds allow.
 ERRORS = 5.0
 #: Vectors of a bucket that are compared with each other at once.
@@ -37,6 +43,16 @@ BLOCK = 1024
 SEED = 11
 
 
+def bits_and_rotations(n_vectors: int, min_cosine: float = MIN_COSINE, recall: float = RECALL) -> tuple[int, int]:
+    """How many bits make a bucket, and how many rotations let pairs at ``min_cosine`` meet.
+
+    A random direction tells two vectors apart with a chance of their angle over half a turn.
+    """
+    bits = max(LEAST_BITS, math.ceil(math.log2(max(n_vectors, 1) / STRANGERS)))
+    meet = (1 - math.acos(min(min_cosine, 1.0)) / math.pi) ** bits
+    return bits, 1 if meet >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - meet))
+
+
 @lru_cache(maxsize=256)
 def rotation(dimensions: int, number: int) -> np.ndarray:
     """A random orthogonal matrix, the same wherever it is asked for."""
@@ -158,8 +174,8 @@ def near_vectors(
     vector_col: str = "embedding",
     label_col: str = "label",
     min_cosine: float = MIN_COSINE,
-    rotations: int = ROTATIONS,
-    bucket_bits: int = BUCKET_BITS,
+    rotations: int | None = None,
+    bucket_bits: int | None = None,
     block: int = BLOCK,
 ) -> DataFrame:
     """(id_col, n_links, component_id, kept) for every vector.
@@ -169,7 +185,7 @@ def near_vectors(
     links and ``kept`` says whether that is the vector's own. Vectors that are null, empty, zero
     or hold a null or non-finite component, and those with a null label, link with nothing.
     Ids are whole numbers; rows that repeat one are vectors of their own that count as linked if
-    their vectors are.
+    their vectors are. ``rotations`` and ``bucket_bits`` follow from the largest label unless given.
     """
     given = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<float>").alias("vector"), F.col(label_col).alias("label"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -179,11 +195,14 @@ def near_vectors(
         given.where(usable & F.col("id").isNotNull()).groupBy("label", "vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")),
         "distinct-vectors",
     )
+    largest = distinct.groupBy("label", F.size("vector")).count().agg(F.max("count")).first()[0] or 0
+    bits, turns = bits_and_rotations(largest, min_cosine)
+    bits, turns = bucket_bits or bits, rotations or turns
     # Ids of their own keep vectors apart that share an id.
     numbered = written(distinct.withColumn("id", F.monotonically_increasing_id()), "numbered-vectors")
     kinds = f"label {given.schema['label'].dataType.simpleString()}, id long, copies long, vector array<float>"
     coded = numbered.select("label", "id", "copies", "vector").mapInArrow(
-        _bucket_rows(rotations, bucket_bits), f"{kinds}, rotation int, key int, code binary, factor float, keys binary"
+        _bucket_rows(turns, bits), f"{kinds}, rotation int, key int, code binary, factor float, keys binary"
     )
     coded = written(coded.withColumn("size", F.size("vector")), "vector-codes")
     bucket = ["label", "size", "rotation", "key"]

@@ -221,6 +221,21 @@ def test_code_estimates_are_unbiased_and_bounded():
     assert np.mean(seen) == pytest.approx((x @ y.T)[0, 0], abs=0.03)
 
 
+@pytest.mark.parametrize("n_vectors", [0, 30_000, 10**6])
+def test_vectors_at_the_threshold_meet_at_every_size(n_vectors):
+    bits, turns = embedding_dedup.bits_and_rotations(n_vectors)
+    assert n_vectors / 2**bits <= 32 and (bits, turns) >= (10, 16)
+    rng = np.random.default_rng(8)
+    x, noise = rng.normal(size=(2, 4_000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    noise -= (noise * x).sum(1)[:, None] * x
+    y = 0.93 * x + np.sqrt(1 - 0.93**2) * noise / np.linalg.norm(noise, axis=1)[:, None]
+    meets = np.zeros(len(x), bool)
+    for t in range(turns):
+        meets |= (embedding_dedup.codes(x, t)[0][:, :bits] == embedding_dedup.codes(y, t)[0][:, :bits]).all(1)
+    assert meets.mean() >= 0.99
+
+
 def test_secrets_and_false_alarms(spark):
     # All tokens and checksums here are made up from hashes.
     value = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
