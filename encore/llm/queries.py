@@ -79,10 +79,11 @@ SHARDS = 256
 
 
 def place_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, and where it would go if one more shard were added."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "source", "n_chars")
-    now = sharding.place(docs, "doc_id", sharding.shard_names(SHARDS)).withColumnRenamed("shard", "shard_now")
-    grown = sharding.place(now, "doc_id", sharding.shard_names(SHARDS + 1))
+    """The shard in which every document was written, and where it would go if one more shard were added."""
+    path = work_dir(spark, "shards")
+    sharding.write_shards(read_table(spark, folder, "documents"), "doc_id", sharding.shard_names(SHARDS), path)
+    written = spark.read.parquet(path).select("doc_id", "slot", F.col("shard").alias("shard_now"))
+    grown = sharding.place(written, "doc_id", sharding.shard_names(SHARDS + 1))
     return grown.select("doc_id", "slot", F.col("shard_now").alias("shard"), F.col("shard").alias("shard_if_one_more"))
 
 
