@@ -25,9 +25,10 @@ from encore.llm.tables import written
 
 RUN = r"(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+"
 CANDIDATE = rf"(?<![A-Za-z0-9_+/-]){RUN}(?:\.{RUN})*+={{0,2}}"
-#: The password in an address that holds a name and a password, and the lines of a private key.
-LOGIN = r"(?<=[a-z]://[^\s:/@]{0,60}:)[^\s/@]++(?=@[A-Za-z0-9])"
-KEY_BODY = r"(?<=PRIVATE KEY-----\s{0,2})[A-Za-z0-9+/=][A-Za-z0-9+/=\s]{15,}+(?=-----END)"
+#: The password in an address that holds a name and a password, and the lines of a private key. The first
+#: condition of each looks at one character, which rules out nearly all places at once.
+LOGIN = r"(?<=:)(?<=[a-z]://[^\s:/@]{0,60}:)[^\s/@]++(?=@[A-Za-z0-9])"
+KEY_BODY = r"(?<=[-\n\r])(?<=PRIVATE KEY-----\s{0,2})[A-Za-z0-9+/=][A-Za-z0-9+/=\s]{15,}+(?=-----END)"
 #: A name that holds a credential word, and what stands between it and its value.
 NAMED = (
     r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{0,40}?"
