@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from encore.llm import decontamination, line_dedup, quality, simhash_dedup
@@ -197,3 +199,16 @@ def test_isotonic_curve_pools_neighbours_that_fall():
     x, y = quality.isotonic_curve(np.array([0.0, 1, 2, 3]), np.array([0.0, 8, 4, 10]), np.array([10.0, 10, 10, 10]))
     assert x.tolist() == [-1, 0, 1.5, 3, 4]
     assert np.allclose(y, [0, 0.001, 0.6, 0.999, 1], atol=2e-3)
+
+
+def test_fingerprints_equal_a_plain_count_of_bits():
+    rng = random.Random(12)
+    texts = ["", " \t\n", "One", "one two", "Ä é x Y", "a a a a a a", " ".join(rng.choices(["Red", "GREEN", "blue\n", "é"], k=70_000))]
+    texts += [" ".join(rng.choices("abcdefgh", k=rng.randint(3, 30))) for _ in range(50)]
+    for text in texts:
+        lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text)
+        words = [w for w in re.split("[\x20\x09-\x0d]+", lower) if w]
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash_dedup.fingerprint(text) == want
