@@ -33,13 +33,15 @@ def scd1_merge(
     run_ts: dt.datetime,
     key_col: str | None = None,
     updated_col: str = "updated_dt",
+    collation: str | None = None,
 ) -> DataFrame:
     """Type-1 merge of ``source`` (``id_col`` + ``tracked``) into ``dim``.
 
     New ids are inserted with ``updated_dt = run_ts`` (and, when ``key_col`` is given,
     the surrogate key largest-existing-key + id); rows whose tracked values differ take
     the source values and ``run_ts``; unchanged rows and rows missing from the source
-    are kept as they were.
+    are kept as they were. With a ``collation``, tracked text that is equal under it counts as
+    unchanged and keeps the spelling of ``dim``; all ``tracked`` columns must be text then.
     """
     run = ts_literal(run_ts)
     src = source.select(
@@ -49,8 +51,9 @@ def scd1_merge(
     joined = old.join(src, id_col, "full_outer")
     in_dim = F.coalesce(F.col("_in_dim"), F.lit(False))
     in_src = F.coalesce(F.col("_in_src"), F.lit(False))
-    changed = in_dim & in_src & _any([differs(F.col(c), F.col("_s_" + c)) for c in tracked])
-    values = [F.when(in_src, F.col("_s_" + c)).otherwise(F.col(c)).alias(c) for c in tracked]
+    changed = in_dim & in_src & _any([differs(F.col(c), F.col("_s_" + c), collation) for c in tracked])
+    taken = in_src if collation is None else changed | ~in_dim
+    values = [F.when(taken, F.col("_s_" + c)).otherwise(F.col(c)).alias(c) for c in tracked]
     stamp = F.when(changed | ~in_dim, run).otherwise(F.col(updated_col)).alias(updated_col)
     merged = joined.select(
         *([key_col] if key_col else []), id_col, *values, stamp, in_dim.alias("_old")

@@ -3,8 +3,8 @@
 - ``approx_avg_monthly_plays``: distinct plays (a HyperLogLog++ sketch of 64-bit key
   hashes, merged map-side, so no play key is shuffled) over distinct active
   listener-months (counted exactly; there are at most listeners x months of them).
-- ``approx_top_songs``: one mergeable distinct-count sketch of the plays of each song. Tasks
-  merge their sketches, so each copy of a play counts once and no play key is shuffled.
+- ``approx_top_songs``: a summary of frequent items with a fixed size finds the songs that can be
+  among the most played; only their plays are deduplicated and counted.
 - ``approx_monthly_play_quantiles``: exact per-listener monthly counts, then
   ``percentile_approx`` per month, a mergeable quantile sketch with 0.1% rank error.
 """
@@ -50,20 +50,22 @@ def approx_avg_monthly_plays(play_history: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-#: Base-2 logarithm of a sketch's registers: a standard error of about 0.2 % of a song's plays.
-SONG_SKETCH_SIZE = 18
+#: Songs that the summary names, and songs it keeps track of: its size, whatever the catalog's.
+SONG_CANDIDATES, SONGS_TRACKED = 2_000, 20_000
 
 
 def approx_top_songs(play_history: DataFrame, k: int = 20) -> DataFrame:
-    """About the ``k`` most played song ids with estimated distinct play counts.
+    """About the ``k`` most played song ids with their distinct play counts.
 
-    A sketch is small for a song with few plays and has a fixed greatest size. A song with a
-    tenth of all plays is counted to within 0.001 of all plays at five standard errors.
+    The counts are exact; which songs are counted is not. A song with more than a 2,000th of the log's
+    rows is always counted, so while the log holds up to four rows a play, no song with more than
+    0.2 % of all plays is missed. Fewer than ``k`` songs come back where no others stand out.
     """
-    sketch = F.hll_sketch_agg(F.xxhash64("listener_id", "play_date"), F.lit(SONG_SKETCH_SIZE))
-    counts = _known(play_history).groupBy("song_id").agg(
-        F.hll_sketch_estimate(sketch).cast("double").alias("play_count_estimate")
-    )
+    known = _known(play_history)
+    frequent = known.agg(F.expr(f"approx_top_k(song_id, {SONG_CANDIDATES}, {SONGS_TRACKED})").alias("top"))
+    songs = F.broadcast(frequent.select(F.explode("top.item").alias("song_id")))
+    plays = distinct_plays(known.join(songs, "song_id", "left_semi"))
+    counts = plays.groupBy("song_id").agg(F.count(F.lit(1)).cast("double").alias("play_count_estimate"))
     return counts.orderBy(F.col("play_count_estimate").desc(), F.col("song_id").asc()).limit(k)
 
 

@@ -56,3 +56,14 @@ def test_quantiles_within_one_percent_rank(spark):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
     assert set(got) == set(counts.index.get_level_values(0))
     assert isinstance(pd.__version__, str)
+
+
+def test_a_song_with_half_of_all_plays_is_counted_within_the_bound(spark):
+    # 30,000 listeners play song 1, each of 30,000 other songs has one play; every play comes twice.
+    plays = spark.range(60_000).selectExpr(
+        "id AS listener_id", "IF(id % 2 = 0, 1, id) AS song_id", "DATE'2025-01-01' AS play_date"
+    )
+    top = approx_top_songs(plays.union(plays)).collect()
+    # The other songs have a play each, so none of them has to be named.
+    assert 1 <= len(top) <= 20 and top[0].song_id == 1 and abs(top[0].play_count_estimate - 30_001) <= 60
+    assert approx_top_songs(plays.limit(0)).count() == 0
