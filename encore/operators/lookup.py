@@ -5,24 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SPREAD = 16
 
-
-def spread_join(
-    rows: DataFrame, column: str, keyed: DataFrame, key: str, how: str = "left", spread: int = SPREAD
-) -> DataFrame:
+def spread_join(rows: DataFrame, column: str, keyed: DataFrame, key: str, how: str = "left") -> DataFrame:
     """``rows`` with the columns of the ``keyed`` row whose ``key`` equals ``column``.
 
-    Rows of one key go to ``spread`` tasks, by a hash of their other columns, and each keyed row
-    is repeated for all of them. ``key`` must be distinct in ``keyed``, which should be much the
-    smaller side. Its other columns may not be named like those of ``rows``. A null ``column``
-    matches nothing. ``how`` is left, inner, left_semi or left_anti.
+    The keyed rows are joined as they are, so Spark broadcasts them only when they are really
+    small. Otherwise adaptive execution splits the rows of a frequent key over several tasks. For
+    that, the join has a reference column of its own: a later grouping by ``column`` then can't
+    insist on finding all rows of a key in one partition.
+
+    ``key`` must be distinct in ``keyed``. Its other columns may not be named like those of
+    ``rows``. A null ``column`` matches nothing. ``how`` is left, inner, left_semi or left_anti.
     """
-    part = F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int")
-    copies = keyed.withColumnRenamed(key, "_key").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
-    )
-    matched = rows.withColumn("_part", part).join(
-        copies, (F.col(column) == F.col("_key")) & (F.col("_part") == F.col("_copy")), how
-    )
-    return matched.drop("_part", "_key", "_copy")
+    referring = rows.withColumn("_ref", F.col(column))
+    keyed = keyed.withColumnRenamed(key, "_key")
+    return referring.join(keyed, F.col("_ref") == F.col("_key"), how).drop("_ref", "_key")
