@@ -11,7 +11,7 @@ partially on the map side before they shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.operators.lookup import spread_join
@@ -19,9 +19,23 @@ from encore.operators.lookup import spread_join
 PLAY_KEY = ["listener_id", "song_id", "play_date"]
 
 
+def _one_of_each(rows: DataFrame) -> DataFrame:
+    """The distinct ``rows``, found by sorting each partition.
+
+    Nearly all plays differ. Hash tables of them all, which ``distinct`` builds twice, take several times
+    the memory of the sorted rows and spill early.
+    """
+    alike = Window.partitionBy(*rows.columns).orderBy(*rows.columns)
+    return rows.withColumn("_place", F.row_number().over(alike)).filter("_place = 1").drop("_place")
+
+
 def distinct_plays(play_history: DataFrame) -> DataFrame:
-    """Distinct (listener_id, song_id, play_date) with a known song."""
-    return play_history.filter(F.col("song_id").isNotNull()).select(*PLAY_KEY).distinct()
+    """Distinct (listener_id, song_id, play_date) with a known song.
+
+    Few plays repeat, so rows are shuffled before they are compared: a task then holds the plays of
+    one shuffle partition, not those of a whole part of a file.
+    """
+    return _one_of_each(play_history.filter(F.col("song_id").isNotNull()).select(*PLAY_KEY).repartition(*PLAY_KEY))
 
 
 def distinct_plays_by_listener_day(play_history: DataFrame) -> DataFrame:
