@@ -19,6 +19,16 @@ from encore.operators.lookup import spread_join
 PLAY_KEY = ["listener_id", "song_id", "play_date"]
 
 
+#: Shares into which the days of every listener are split, so one listener's plays spread over tasks.
+SHARES = 8
+LISTENER_SHARE = "_listener_share"
+
+
+def listener_share() -> F.Column:
+    """The share of a listener's days in which ``play_date`` falls."""
+    return F.pmod(F.unix_date("play_date"), F.lit(SHARES))
+
+
 def _one_of_each(rows: DataFrame) -> DataFrame:
     """The distinct ``rows``, found by sorting each partition.
 
@@ -38,18 +48,17 @@ def distinct_plays(play_history: DataFrame) -> DataFrame:
     return _one_of_each(play_history.filter(F.col("song_id").isNotNull()).select(*PLAY_KEY).repartition(*PLAY_KEY))
 
 
-def distinct_plays_by_listener_day(play_history: DataFrame) -> DataFrame:
-    """Distinct plays, hash-partitioned on (listener_id, play_date).
+def distinct_plays_by_listener(play_history: DataFrame) -> DataFrame:
+    """Distinct plays with their ``LISTENER_SHARE``, hash-partitioned on listener and share.
 
     Partitioning on part of the key still places every copy of a play together, so the
-    deduplication needs no second shuffle, and a later join on (listener, day) reuses
-    the partitioning. A listener's plays still spread over many tasks, one per day.
+    deduplication needs no second shuffle, and a later join on listener and share reuses
+    the partitioning.
     """
-    return (
+    return _one_of_each(
         play_history.filter(F.col("song_id").isNotNull())
-        .select(*PLAY_KEY)
-        .repartition("listener_id", "play_date")
-        .distinct()
+        .select(*PLAY_KEY, listener_share().alias(LISTENER_SHARE))
+        .repartition("listener_id", LISTENER_SHARE)
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.dates import OPEN_END, key_to_date, midnight, minus_minute, months_before, ts_literal
 from encore.operators.changes import delete_matching
-from encore.operators.plays import distinct_plays
+from encore.operators.plays import distinct_plays, distinct_plays_by_listener
 from encore.operators.sequence import neighbour
 from encore.plans.history import LISTENER_VERSIONS_CTE, build_listener_history, listener_snapshot_at
 from encore.plans.warehouse import (
@@ -242,7 +242,7 @@ def point_in_time_listener_lookup(src: SourceTables) -> DataFrame:
     """Each distinct play with the listener name and email valid on its date."""
     history = build_listener_history(src.listener, src.listener_update)
     dim = run_etl(src, None, DEFAULT_RUN_TS, listener_history=history).dim_listener
-    linked = plays_with_versions(distinct_plays(src.play_history), dim)
+    linked = plays_with_versions(distinct_plays_by_listener(src.play_history), dim)
     names = dim.select("listener_key", "listener_name", "email")
     return linked.join(names, "listener_key").select(
         "listener_id", "song_id", "play_date", "listener_name", "email"

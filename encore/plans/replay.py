@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.dates import OPEN_END, ts_literal
 from encore.functions.text import differs, or_unknown
-from encore.operators.plays import distinct_plays
+from encore.operators.plays import distinct_plays_by_listener
 from encore.operators.sequence import neighbour
 from encore.plans.history import (
     INITIAL_CHANGE,
@@ -205,7 +205,7 @@ def replay_source_snapshots(src: SourceTables, start: dt.datetime | None = None)
     )
 
     fact_play_history = new_fact_plays(
-        empty.fact_play_history, distinct_plays(src.play_history), initial_dimension_view(dim_listener), dim_song, t0
+        empty.fact_play_history, distinct_plays_by_listener(src.play_history), initial_dimension_view(dim_listener), dim_song, t0
     )
     fact_playlist_song = load_fact_playlist_song(
         empty.fact_playlist_song, src.playlist_song, dim_playlist, dim_song, t0

@@ -18,12 +18,11 @@ Facts
     listener version in force at the play date's midnight, and a later run adds only
     plays it does not hold yet, so late rows are picked up and nothing is loaded twice.
 
-The point-in-time lookup never pairs every play with every version of its listener.
-Versions are first reduced to at most one change point per (listener, day), and the
-distinct (listener, play day) pairs are matched to them by a forward fill over days,
-so the work per listener is bounded by the number of calendar days, however many
-plays or changes the listener has. The plays then meet the result on an equality
-join of (listener, day).
+The point-in-time lookup joins plays with the spans of days that versions hold, on the
+listener and a share of the listener's days. Versions are first reduced to at most one per
+(listener, day), so a play meets no more of them than there are calendar days, however often
+the listener changes. The first load removes repeated plays in the partitions of that join,
+so its plays are shuffled once for both.
 """
 
 from __future__ import annotations
@@ -44,7 +43,7 @@ from encore.functions.dates import (
 from encore.functions.text import UNKNOWN, or_unknown
 from encore.operators.keys import with_unknown_member
 from encore.operators.lookup import spread_join
-from encore.operators.plays import distinct_plays_by_listener_day
+from encore.operators.plays import LISTENER_SHARE, SHARES, distinct_plays, distinct_plays_by_listener, listener_share
 from encore.operators.scd import scd1_merge, scd2_load
 from encore.operators.sequence import RANGE, number_rows
 from encore.plans.history import build_listener_history
@@ -329,59 +328,49 @@ def build_dim_date(play_history: DataFrame, previous: DataFrame | None = None) -
 
 # --- point-in-time lookup -----------------------------------------------------------
 
-def versions_in_force(days: DataFrame, versions: DataFrame) -> DataFrame:
-    """For each distinct (listener_id, play_date), the version holding that day's midnight.
+def versions_in_force(plays: DataFrame, versions: DataFrame, listener: str = "listener_id") -> DataFrame:
+    """``plays`` with the version of their ``listener`` that holds the midnight of their ``play_date``.
 
-    ``versions`` has source_listener_id, listener_key, from_dt, to_dt and any extra
-    columns to carry (``carry``). A version takes effect on the first midnight at or
-    after its ``from_dt``; of several taking effect on one day only the last can hold a
-    midnight. Versions that end before they begin hold no midnight and hide none: a late
-    change can leave such a version behind. Returns listener_id, play_date, listener_key,
-    version_from_dt, version_to_dt. Days whose midnight no version holds are dropped.
+    ``versions`` has source_listener_id, listener_key, from_dt and to_dt. A version takes effect on
+    the first midnight at or after its ``from_dt``; of several taking effect on one day only the last
+    can hold a midnight. Versions that end before they begin hold no midnight and hide none: a late
+    change can leave such a version behind. Adds version_key, version_from_dt and version_to_dt. Plays
+    whose midnight no version holds are dropped.
     """
     start_day = F.to_date("from_dt")
     effective_day = F.when(F.col("from_dt") == midnight(start_day), start_day).otherwise(
         F.date_add(start_day, 1)
     )
     version = F.struct(
-        F.col("listener_key").alias("k"), F.col("from_dt").alias("f"), F.col("to_dt").alias("t")
+        F.col("listener_key").alias("version_key"),
+        F.col("from_dt").alias("version_from_dt"),
+        F.col("to_dt").alias("version_to_dt"),
     )
     points = versions.filter(F.col("from_dt") <= F.col("to_dt")).groupBy(
-        F.col("source_listener_id").alias("listener_id"), effective_day.alias("day")
+        F.col("source_listener_id").alias("_listener"), effective_day.alias("_first")
     ).agg(F.max_by(version, F.struct("from_dt", "listener_key")).alias("v"))
-    events = points.select("listener_id", "day", F.lit(0).alias("kind"), "v").unionByName(
-        days.select(
-            "listener_id",
-            F.col("play_date").alias("day"),
-            F.lit(1).alias("kind"),
-            F.lit(None).cast(points.schema["v"].dataType).alias("v"),
-        )
-    )
-    # One group per listener holds at most one row per day on each side, so its size is
-    # bounded by the calendar span, not by how much the listener plays or changes.
-    upto = (
-        Window.partitionBy("listener_id")
-        .orderBy("day", "kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    filled = events.withColumn("_v", F.last("v", ignorenulls=True).over(upto)).filter(
-        F.col("kind") == 1
+    # A listener has at most one point per day here, so the window is bounded by the calendar span.
+    following = F.lead("_first").over(Window.partitionBy("_listener").orderBy("_first"))
+    spans = (
+        points.withColumn("_last", F.least(F.to_date("v.version_to_dt"), F.date_sub(following, 1)))
+        .filter(F.col("_first") <= F.col("_last"))
+        .select("_listener", "_first", "_last", "v.*", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share"))
     )
-    at = midnight("day")
-    return filled.filter((F.col("_v.f") <= at) & (at <= F.col("_v.t"))).select(
-        "listener_id",
-        F.col("day").alias("play_date"),
-        F.col("_v.k").alias("listener_key"),
-        F.col("_v.f").alias("version_from_dt"),
-        F.col("_v.t").alias("version_to_dt"),
+    if LISTENER_SHARE not in plays.columns:
+        plays = plays.withColumn(LISTENER_SHARE, listener_share())
+    # The spans are never broadcast: their copies, one per share, escape Spark's size estimate.
+    holds = (
+        (F.col(listener) == F.col("_listener"))
+        & (F.col(LISTENER_SHARE) == F.col("_share"))
+        & F.col("play_date").between(F.col("_first"), F.col("_last"))
     )
+    return plays.join(spans.hint("shuffle_hash"), holds).drop("_listener", "_first", "_last", "_share", LISTENER_SHARE)
 
 
 def plays_with_versions(plays: DataFrame, dim_listener: DataFrame) -> DataFrame:
     """Distinct plays joined to the listener version in force on their date."""
-    days = plays.select("listener_id", "play_date").distinct()
-    lookup = versions_in_force(days, dim_listener.filter(F.col("source_listener_id") > 0))
-    return plays.join(lookup, ["listener_id", "play_date"])
+    linked = versions_in_force(plays, dim_listener.filter(F.col("source_listener_id") > 0))
+    return linked.withColumnRenamed("version_key", "listener_key")
 
 
 # --- facts ----------------------------------------------------------------------
@@ -441,14 +430,10 @@ def relinked_plays(fact: DataFrame, before: DataFrame, after: DataFrame, run_ts:
     concerned = spread_join(fact.withColumn("play_date", day), "source_listener_id", changed, "_listener", "inner").filter(
         F.col("play_date") >= F.col("_since")
     )
-    days = concerned.select(F.col("source_listener_id").alias("listener_id"), "play_date").distinct()
-    now = versions_in_force(days, after.filter(F.col("source_listener_id") > 0)).select(
-        F.col("listener_id").alias("source_listener_id"), "play_date", F.col("listener_key").alias("_key")
-    )
     return (
-        concerned.join(now, ["source_listener_id", "play_date"])
-        .filter(F.col("_key") != F.col("listener_key"))
-        .withColumns({"listener_key": F.col("_key"), "updated_dt": ts_literal(run_ts)})
+        versions_in_force(concerned, after.filter(F.col("source_listener_id") > 0), "source_listener_id")
+        .filter(F.col("version_key") != F.col("listener_key"))
+        .withColumns({"listener_key": F.col("version_key"), "updated_dt": ts_literal(run_ts)})
         .select(*fact.columns)
     )
 
@@ -597,6 +582,9 @@ class LoadedWarehouse:
         the warehouse count as stored.
         """
 
+        # A reload first compares whole plays with those it holds, a first load links them at once.
+        distinct = distinct_plays if self.reload else distinct_plays_by_listener
+
         def known_plays() -> DataFrame:
             stored = self.previous.extras.get("stored_plays", self.previous.fact_play_history)
             return stored.filter(F.col("play_month").isin(delivered_months(self.src.play_history))) if self.reload else stored
@@ -605,7 +593,7 @@ class LoadedWarehouse:
             "new_plays",
             lambda: new_fact_plays(
                 known_plays(),
-                distinct_plays_by_listener_day(self.src.play_history),
+                distinct(self.src.play_history),
                 self.dim_listener,
                 self.dim_song,
                 self.run_ts,
