@@ -52,7 +52,12 @@ def offset_keys(new_rows: DataFrame, existing: DataFrame | None, key: str, id_co
 
     ``id_col`` must be positive and distinct among ``new_rows``.
     """
-    return new_rows.withColumn(key, (_top_key(existing, key) + F.col(id_col)).cast("long"))
+    return new_rows.withColumn(key, offset_key(existing, key, id_col))
+
+
+def offset_key(existing: DataFrame | None, key: str, id_col: str) -> F.Column:
+    """The key that :func:`offset_keys` gives a new row, as a column."""
+    return (_top_key(existing, key) + F.col(id_col)).cast("long")
 
 
 def with_unknown_member(dim: DataFrame, member: DataFrame, id_col: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.dates import OPEN_END, minus_minute, round_to_minute, ts_literal
 from encore.functions.text import differs
-from encore.operators.keys import offset_keys
+from encore.operators.keys import offset_key, offset_keys
 
 
 def _any(conds: Sequence[Column]) -> Column:
@@ -61,9 +61,9 @@ def scd1_merge(
     columns = dim.columns
     if key_col is None:
         return merged.select(*columns)
-    kept = merged.filter(F.col("_old")).select(*columns)
-    added = offset_keys(merged.filter(~F.col("_old")).drop(key_col, "_old"), dim, key_col, id_col)
-    return kept.unionByName(added.select(*columns))
+    # Old and new rows stay together: taken apart, each part would join both tables again.
+    key = F.when(F.col("_old"), F.col(key_col)).otherwise(offset_key(dim, key_col, id_col))
+    return merged.withColumn(key_col, key).select(*columns)
 
 
 def scd2_changes(

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from encore.operators.quality import value_counts
+from encore.operators.scd import scd1_merge
 from encore.plans import source_metrics as sm
 from encore.plans import warehouse_metrics as wm
 from encore.plans.load_reports import commit_load
@@ -78,3 +79,12 @@ def test_all_rules_of_a_table_take_one_scan(spark):
     assert {k: v for k, v in found.items() if v} == {
         ("not_null", "song_id"): 1, ("not_null", "play_date"): 1, ("unique", "listener_id,song_id,play_date"): 1, ("foreign_key", "song_id"): 2
     }
+
+
+def test_type1_merge_joins_its_tables_once(spark):
+    old, new = T(2025, 1, 1), T(2025, 7, 2)
+    dim = spark.createDataFrame([(5, 1, "a", old), (6, 2, "b", old)], "k long, id long, name string, updated_dt timestamp_ntz")
+    source = spark.createDataFrame([(1, "a"), (2, "c"), (3, "d")], "id long, name string")
+    merged = scd1_merge(dim, source, "id", ["name"], new, key_col="k")
+    assert _plan(merged).count("Join [") == 1
+    assert sorted(tuple(r) for r in merged.collect()) == [(5, 1, "a", old), (6, 2, "c", new), (9, 3, "d", new)]
