@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.dates import key_to_date, months_before, ts_literal
-from encore.functions.text import differs
 from encore.operators.lookup import spread_join
 from encore.plans.history import LISTENER_VERSIONS_CTE, build_listener_history
 from encore.plans.load_reports import DEFAULT_AS_OF, commit_load
@@ -25,20 +24,27 @@ FIRST_RUN = dt.datetime(2025, 1, 1)
 LOST_FROM, LOST_TO = dt.datetime(2024, 7, 1), dt.datetime(2024, 10, 1)
 
 
-def plays_with_profiles(dw: Warehouse) -> DataFrame:
-    """Stored plays by source ids, with the listener version to which they are linked."""
-    versions = dw.dim_listener.select("listener_key", F.col("from_dt").alias("version_from_dt"), "listener_name", "email")
+def stored_plays_by_id(dw: Warehouse) -> DataFrame:
+    """Stored plays by source ids, with the ``listener_key`` of the version to which they are linked."""
     songs = dw.dim_song.select("song_key", F.col("source_song_id").alias("song_id"))
-    return (
-        dw.fact_play_history.join(versions, "listener_key")
-        .join(songs, "song_key")
-        .select(
-            F.col("source_listener_id").alias("listener_id"), "song_id", key_to_date("play_date_key").alias("play_date"),
-            "version_from_dt", "listener_name", "email",
-        )
+    return dw.fact_play_history.join(songs, "song_key").select(
+        F.col("source_listener_id").alias("listener_id"), "song_id", key_to_date("play_date_key").alias("play_date"), "listener_key"
     )
 
 
+def numbered_profiles(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two states of the listener dimension with a ``profile`` number for each version.
+
+    Versions of a listener have the same number, in both states, where name and email are the same. Plays
+    can then be compared by a number instead of carrying both texts through every shuffle.
+    """
+    columns = ["listener_key", "source_listener_id", "from_dt", "listener_name", "email"]
+    both = before.select(*columns, F.lit(True).alias("_before")).unionByName(after.select(*columns, F.lit(False).alias("_before")))
+    alike = Window.partitionBy("source_listener_id", "listener_name", "email")
+    numbered = both.withColumn("profile", F.min("listener_key").over(alike))
+    return numbered.filter("_before").drop("_before"), numbered.filter("not _before").drop("_before")
+
+
 def backfill_profile_changes(
     store: WarehouseStore,
     src: SourceTables,
@@ -63,12 +69,21 @@ def backfill_profile_changes(
     history = lambda part: build_listener_history(part.listener, part.listener_update)
     first = commit_load(store, early, first_run, listener_history=history(early))
     commit_load(store, src, run_ts, relink=True, listener_history=history(src))
-    before = plays_with_profiles(store.after(first)).select(*PLAY, F.struct("listener_name", "email").alias("_before"))
-    other = differs(F.col("_before.listener_name"), F.col("listener_name")) | differs(F.col("_before.email"), F.col("email"))
+    earlier, latest = store.after(first), store.latest()
+    old_profiles, profiles = numbered_profiles(earlier.dim_listener, latest.dim_listener)
+    before = (
+        stored_plays_by_id(earlier)
+        .join(old_profiles.select("listener_key", F.col("profile").alias("_before")), "listener_key")
+        .select(*PLAY, "_before")
+    )
+    versions = profiles.select("listener_key", F.col("from_dt").alias("version_from_dt"), "listener_name", "email", "profile")
+    other = F.col("_before") != F.col("profile")
     outcome = F.when(F.col("_before").isNull(), "added").when(other, "corrected").otherwise("kept")
+    # Names and emails come last, so no shuffle of plays carries them.
     return (
-        plays_with_profiles(store.latest())
+        stored_plays_by_id(latest)
         .join(before, PLAY, "left")
+        .join(versions, "listener_key")
         .select(*PLAY, "version_from_dt", "listener_name", "email", outcome.alias("outcome"))
     )
 
